@@ -20,8 +20,12 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted clicks of the message log, decoded lazily (nothing written)."""
-    return click_src.click_events(_messages(spark, data_dir))
+    """Accepted clicks of the message log.
+
+    The log is decoded once and written as a typed clicks table (with its quarantine);
+    later steps scan that table, so no JSON is parsed twice however many branches read it.
+    """
+    return ingest_click_events(spark, data_dir)
 
 
 def _load_id(*parts: str) -> str:

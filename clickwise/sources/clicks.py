@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.functions.parsing import iso_seconds_to_epoch_ms
@@ -20,27 +20,37 @@ def decode_click_messages(log: DataFrame) -> DataFrame:
     ``timestamp`` of the form ``Y-M-DTh:m:s`` naming a real UTC time.  Text is kept
     exactly as sent; repeated deliveries stay separate clicks.
     """
-    j = F.from_json(F.col("value"), CLICK_JSON)
-    decoded = log.select("msg_partition", "msg_offset", "arrival_ts", "value", j.alias("j"))
-    ts_ms = iso_seconds_to_epoch_ms(F.col("j.timestamp"))
+    decoded = log.select("msg_partition", "msg_offset", "arrival_ts", "value",
+                         parse_once(F.from_json(F.col("value"), CLICK_JSON)))
+    ts_ms = iso_seconds_to_epoch_ms(F.col("timestamp"))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null value"))
-        .when(F.col("j.client_id").isNull(), F.lit("no client_id"))
-        .when(F.col("j.url.topic").isNull(), F.lit("no topic"))
-        .when(F.col("j.url.page").isNull(), F.lit("no page"))
-        .when(F.col("j.timestamp").isNull(), F.lit("no timestamp"))
+        .when(F.col("client_id").isNull(), F.lit("no client_id"))
+        .when(F.col("url.topic").isNull(), F.lit("no topic"))
+        .when(F.col("url.page").isNull(), F.lit("no page"))
+        .when(F.col("timestamp").isNull(), F.lit("no timestamp"))
         .when(ts_ms.isNull(), F.lit("bad timestamp"))
     )
     return decoded.select(
-        "msg_partition", "msg_offset", "arrival_ts", "value",
-        F.col("j.client_id").alias("client_id"),
+        "msg_partition", "msg_offset", "arrival_ts", "value", "client_id",
         ts_ms.alias("ts_ms"),
-        F.col("j.url.topic").alias("topic"),
-        F.col("j.url.page").alias("page"),
+        F.col("url.topic").alias("topic"),
+        F.col("url.page").alias("page"),
         reason.alias("reject_reason"),
     )
 
 
+def parse_once(parsed_struct: Column) -> Column:
+    """Expand a parsed JSON struct into top-level columns through a generator.
+
+    A filter on fields of a projected ``from_json`` is pushed below the projection and
+    re-parses the JSON once per field it reads.  Generator outputs cannot be inlined that
+    way, so each value is parsed exactly once however many checks follow.  A null value
+    yields one row of nulls.
+    """
+    return F.inline(F.array(parsed_struct))
+
+
 def click_events(log: DataFrame) -> DataFrame:
     """Accepted clicks: msg_partition, msg_offset, client_id, ts_ms, topic, page."""
     return decode_click_messages(log).where(F.col("reject_reason").isNull()).select(*CLICK_COLUMNS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickwise.functions.parsing import iso_seconds_to_epoch_ms, strict_long
 from clickwise.schemas import SUMMARY_JSON
+from clickwise.sources.clicks import parse_once
 
 SUMMARY_COLUMNS = ["feed_file", "record_no", "batch_ts", "topic", "page", "visits"]
 QUARANTINE_COLUMNS = ["feed_file", "record_no", "value", "reject_reason"]
@@ -19,22 +20,21 @@ def decode_summary_records(feed: DataFrame) -> DataFrame:
     fits in 64 bits; ``7.0``, words, empty text, null or a missing field reject the
     record.  Negative counts are accepted.
     """
-    j = F.from_json(F.col("value"), SUMMARY_JSON)
-    decoded = feed.select("feed_file", "record_no", "value", j.alias("j"))
-    batch_ts = iso_seconds_to_epoch_ms(F.col("j.timestamp"))
-    visits = strict_long(F.col("j.visits"))
+    decoded = feed.select("feed_file", "record_no", "value", parse_once(F.from_json(F.col("value"), SUMMARY_JSON)))
+    batch_ts = iso_seconds_to_epoch_ms(F.col("timestamp"))
+    visits = strict_long(F.col("visits"))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null value"))
-        .when(F.col("j.url.topic").isNull(), F.lit("no topic"))
-        .when(F.col("j.url.page").isNull(), F.lit("no page"))
+        .when(F.col("url.topic").isNull(), F.lit("no topic"))
+        .when(F.col("url.page").isNull(), F.lit("no page"))
         .when(batch_ts.isNull(), F.lit("bad timestamp"))
         .when(visits.isNull(), F.lit("bad visits"))
     )
     return decoded.select(
         "feed_file", "record_no", "value",
         batch_ts.alias("batch_ts"),
-        F.col("j.url.topic").alias("topic"),
-        F.col("j.url.page").alias("page"),
+        F.col("url.topic").alias("topic"),
+        F.col("url.page").alias("page"),
         visits.alias("visits"),
         reason.alias("reject_reason"),
     )
