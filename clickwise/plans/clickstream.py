@@ -12,11 +12,11 @@ from clickwise.operators.store import ClickStore
 from clickwise.session import new_work_dir
 from clickwise.sources import clicks as click_src, summaries as summary_src
 from clickwise.sources.quarantine import read_accepted, write_with_quarantine
-from clickwise.sources.tables import read_table
+from clickwise.sources.tables import read_for_parsing, read_table
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "view_messages")
+    return read_for_parsing(spark, data_dir, "view_messages")
 
 
 def clicks(spark: SparkSession, data_dir: str) -> DataFrame:

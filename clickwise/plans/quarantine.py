@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.sources import clicks, lines, summaries
-from clickwise.sources.tables import read_table
+from clickwise.sources.tables import read_for_parsing
 
 DECODERS = {
     "view_messages": clicks.decode_click_messages,
@@ -28,7 +28,7 @@ def source_counts(name: str, decoded: DataFrame) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per raw source: total, accepted and rejected records."""
-    parts = [source_counts(name, decode(read_table(spark, data_dir, name))) for name, decode in DECODERS.items()]
+    parts = [source_counts(name, decode(read_for_parsing(spark, data_dir, name))) for name, decode in DECODERS.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

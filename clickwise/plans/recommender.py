@@ -11,12 +11,12 @@ from clickwise.plans import titles as title_plans
 from clickwise.session import new_work_dir
 from clickwise.sources import lines
 from clickwise.sources.quarantine import read_accepted, write_with_quarantine
-from clickwise.sources.tables import read_table
+from clickwise.sources.tables import read_for_parsing, read_table
 
 
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted ratings, decoded lazily."""
-    return lines.rating_rows(read_table(spark, data_dir, "rating_lines"))
+    return lines.rating_rows(read_for_parsing(spark, data_dir, "rating_lines"))
 
 
 def scoring_pairs(spark: SparkSession, data_dir: str, user_first: bool = True) -> DataFrame:
@@ -26,7 +26,7 @@ def scoring_pairs(spark: SparkSession, data_dir: str, user_first: bool = True) -
 def ingest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ratings (user_id, item_id, rating) written as a table; bad lines quarantined."""
     out = out_dir or new_work_dir(spark, "ratings")
-    decoded = lines.decode_rating_lines(read_table(spark, data_dir, "rating_lines"))
+    decoded = lines.decode_rating_lines(read_for_parsing(spark, data_dir, "rating_lines"))
     write_with_quarantine(decoded, out, ["user_id", "item_id", "rating"], ["line", "reject_reason"])
     return read_accepted(spark, out, ["user_id", "item_id", "rating"])
 

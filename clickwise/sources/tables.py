@@ -13,6 +13,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table of raw text or JSON about to be parsed row by row.
+
+    Parsing is CPU-bound, so an input with fewer splits than the cluster has cores
+    (a few large row groups) is spread round-robin over all cores first.  A large input
+    already has more splits than cores and is left as it is, without a shuffle.
+    """
+    df = read_table(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that Spark writes to."""
     jvm = spark.sparkContext._jvm
