@@ -27,7 +27,7 @@ def with_prediction_lines(predictions: DataFrame) -> DataFrame:
 
 def write_lines(rows: DataFrame, path: str) -> None:
     """Write the ``line`` column as text part files in ``path``."""
-    rows.select("line").write.mode("overwrite").text(path)
+    rows.select("line").write.text(path)
 
 
 def write_user_reports(rows: DataFrame, path: str) -> None:
@@ -39,4 +39,4 @@ def write_user_reports(rows: DataFrame, path: str) -> None:
     """
     parts = max(1, rows.sparkSession.sparkContext.defaultParallelism)
     ordered = rows.repartitionByRange(parts, "user_id", "rank").sortWithinPartitions("user_id", "rank")
-    ordered.select("user_id", "line").write.mode("overwrite").partitionBy("user_id").text(path)
+    ordered.select("user_id", "line").write.partitionBy("user_id").text(path)

@@ -1,7 +1,8 @@
 """Appending RATED edges and User nodes to a film graph kept as Parquet tables.
 
-Each load writes its new edges and its new users under ``load=<id>``; repeating a load
-replaces its own folder, so a rerun adds nothing.
+Each load writes its new edges and its new users under ``load=<id>/attempt=<n>``;
+readers use the newest attempt of each load, so a rerun adds nothing and nothing is
+ever deleted.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
+from clickwise.operators.store import latest_attempts, new_attempt
 from clickwise.schemas import RATED_EDGES
 from clickwise.sources.tables import read_or_empty
 
@@ -24,11 +26,12 @@ class GraphStore:
         self.base_rated = base_rated.select("user_id", "movie_id", "stars")
 
     def added_edges(self) -> DataFrame:
-        return read_or_empty(self.spark, os.path.join(self.root, "rated_added"), RATED_EDGES).select(
+        return latest_attempts(read_or_empty(self.spark, os.path.join(self.root, "rated_added"), RATED_EDGES)).select(
             "user_id", "movie_id", "stars")
 
     def added_users(self) -> DataFrame:
-        return read_or_empty(self.spark, os.path.join(self.root, "users_added"), USERS).select("user_id")
+        return latest_attempts(read_or_empty(self.spark, os.path.join(self.root, "users_added"), USERS)).select(
+            "user_id")
 
     def rated(self) -> DataFrame:
         """Existing edges plus every loaded edge."""
@@ -39,11 +42,12 @@ class GraphStore:
 
     def load_edges(self, edges: DataFrame, load_id: str) -> DataFrame:
         """Write a load's edges and its users not yet in the graph; return the edges."""
-        edge_path = os.path.join(self.root, "rated_added", f"load={load_id}")
-        edges.select("user_id", "movie_id", "stars").write.mode("overwrite").parquet(edge_path)
+        attempt = f"attempt={new_attempt()}"
+        edge_path = os.path.join(self.root, "rated_added", f"load={load_id}", attempt)
+        edges.select("user_id", "movie_id", "stars").write.parquet(edge_path)
         written = self.spark.read.parquet(edge_path)
         # Users new to the base graph; users() reads all loads as a set, so a user added
         # by two loads is still one node.
         new_users = written.select("user_id").distinct().join(self.base_rated.select("user_id"), "user_id", "left_anti")
-        new_users.write.mode("overwrite").parquet(os.path.join(self.root, "users_added", f"load={load_id}"))
+        new_users.write.parquet(os.path.join(self.root, "users_added", f"load={load_id}", attempt))
         return written

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.operators import ranking, store as store_ops, windows
-from clickwise.operators.store import ClickStore
+from clickwise.operators.store import ClickStore, new_attempt
 from clickwise.session import new_work_dir
 from clickwise.sources import clicks as click_src, summaries as summary_src
 from clickwise.sources.quarantine import read_accepted, write_with_quarantine
@@ -110,8 +110,8 @@ def write_windowed_store(spark: SparkSession, click_rows: DataFrame, root: str,
     """
     st = ClickStore(spark, root)
     counts = windows.client_window_counts(windows.sliding_window_events(click_rows, length_ms, slide_ms))
-    views_path = f"{root}/_window_views/load={load_id}"
-    windows.stamp_counts(counts, windows.window_batch_keys(counts)).write.mode("overwrite").parquet(views_path)
+    views_path = f"{root}/_window_views/load={load_id}/attempt={new_attempt()}"
+    windows.stamp_counts(counts, windows.window_batch_keys(counts)).write.parquet(views_path)
     views = spark.read.parquet(views_path)
     st.write_load("client_visits", views.groupBy(*store_ops.VISIT_KEY).agg(F.sum("visits").alias("visits")), load_id)
     st.write_load("page_summaries", windows.page_unique_visitors(views).select(*store_ops.SUMMARY_COLUMNS).distinct(),
@@ -157,7 +157,7 @@ def load_click_events_to_store(spark: SparkSession, data_dir: str, root: str | N
     """
     root = root or new_work_dir(spark, "store")
     load_id = load_id or _load_id("clicks", data_dir)
-    click_rows = ingest_click_events(spark, data_dir, f"{root}/_ingest/clicks/load={load_id}")
+    click_rows = ingest_click_events(spark, data_dir, f"{root}/_ingest/clicks/load={load_id}/attempt={new_attempt()}")
     st = ClickStore(spark, root)
     st.write_load("client_visits", store_ops.visit_counts_per_event_time(click_rows), load_id)
     return st.client_visits()
@@ -168,7 +168,7 @@ def load_page_summaries_to_store(spark: SparkSession, data_dir: str, root: str |
     """Load summary records into page_summaries, then register their batch times."""
     root = root or new_work_dir(spark, "store")
     load_id = load_id or _load_id("summaries", data_dir)
-    records = ingest_page_summaries(spark, data_dir, f"{root}/_ingest/summaries/load={load_id}")
+    records = ingest_page_summaries(spark, data_dir, f"{root}/_ingest/summaries/load={load_id}/attempt={new_attempt()}")
     st = ClickStore(spark, root)
     st.write_load("page_summaries", records.select(*store_ops.SUMMARY_COLUMNS).distinct(), load_id)
     st.write_load("batches", records.select("batch_ts").distinct(), load_id)

@@ -50,7 +50,7 @@ def attach_titles(spark: SparkSession, data_dir: str, on_unknown: str = "drop",
     out = out_dir or new_work_dir(spark, "titled")
     rows, al = ratings(spark, data_dir), aliases(spark, data_dir)
     if on_unknown == "drop":
-        title_ops.unknown_items(rows, al).write.mode("overwrite").parquet(f"{out}/unknown_items")
+        title_ops.unknown_items(rows, al).write.parquet(f"{out}/unknown_items")
     return title_ops.attach_titles(rows, al, on_unknown).select("user_id", "item_id", "rating", "title")
 
 
@@ -98,7 +98,7 @@ def user_rating_sample_report(spark: SparkSession, data_dir: str, user_id: int |
 def train_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> ALSModel:
     """Fit ALS on the training split and save the model for later scoring."""
     model = rec.fit_als(training_rows(spark, data_dir))
-    model.write().overwrite().save(model_dir or new_work_dir(spark, "als_model"))
+    model.write().save(model_dir or new_work_dir(spark, "als_model"))
     return model
 
 
@@ -125,10 +125,10 @@ def train_and_evaluate_recommender(spark: SparkSession, data_dir: str, out_dir:
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     model = rec.fit_als(train)
-    model.write().overwrite().save(f"{out}/model")
+    model.write().save(f"{out}/model")
     joined = rec.prediction_vs_actual(rec.als_predict_pairs(model, test), test)
     result = rec.rmse(joined)
-    result.write.mode("overwrite").parquet(f"{out}/rmse")
+    result.write.parquet(f"{out}/rmse")
     return spark.read.parquet(f"{out}/rmse")
 
 
@@ -138,7 +138,7 @@ def score_qualifying_pairs(spark: SparkSession, data_dir: str, out_dir: str | No
     pairs = ingest_scoring_pairs(spark, data_dir, out_dir=f"{out}/pairs")
     scored = rec.als_predict_pairs(train_model(spark, data_dir, f"{out}/model"), pairs)
     rows = export.with_prediction_lines(scored.withColumnRenamed("prediction", "rating"))
-    rows.write.mode("overwrite").parquet(f"{out}/scored")
+    rows.write.parquet(f"{out}/scored")
     kept = spark.read.parquet(f"{out}/scored")
     export.write_lines(kept, f"{out}/lines")
     return kept
@@ -153,7 +153,7 @@ def recommend_for_user_report(spark: SparkSession, data_dir: str, user_id: int |
         recs = recs.where(F.col("user_id") == user_id)
     rows = recs.where(F.col("title").isNotNull()).select(
         "user_id", "rank", export.report_line(F.col("title"), F.col("score")).alias("line"))
-    rows.write.mode("overwrite").parquet(f"{out}/lines")
+    rows.write.parquet(f"{out}/lines")
     kept = spark.read.parquet(f"{out}/lines")
     export.write_user_reports(kept, f"{out}/reports")
     return kept

@@ -65,5 +65,5 @@ def build_title_aliases(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or new_work_dir(spark, "aliases")
     items = ingest_catalog_titles(spark, data_dir, out_dir=f"{out}/_catalog")
     aliases = title_ops.resolve_title_aliases(items, title_ops.canonical_title_index(canonical(spark, data_dir)))
-    aliases.write.mode("overwrite").parquet(f"{out}/aliases")
+    aliases.write.parquet(f"{out}/aliases")
     return spark.read.parquet(f"{out}/aliases")

@@ -10,7 +10,7 @@ REJECTED = "rejected"
 
 
 def write_with_quarantine(decoded: DataFrame, path: str, accepted_cols: list[str],
-                          rejected_cols: list[str], mode: str = "overwrite") -> None:
+                          rejected_cols: list[str], mode: str = "errorifexists") -> None:
     """Write a decoded input once, partitioned by ``status``.
 
     Accepted rows keep their typed columns; rejected rows keep the raw input and the

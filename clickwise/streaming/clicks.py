@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickwise.operators import store as store_ops
-from clickwise.operators.store import ClickStore
+from clickwise.operators.store import ClickStore, new_attempt
 from clickwise.schemas import MESSAGE_LOG
 from clickwise.sources import clicks as click_src
 
@@ -152,7 +152,8 @@ class TopPagesWriter:
         w = Window.partitionBy("window_start", "topic").orderBy(F.desc("visits"), F.desc("page"))
         ranked = rows.join(keys, "window_start").withColumn("rank", F.row_number().over(w).cast("bigint"))
         top = ranked.where(F.col("rank") <= self.n).select("window_start", "batch_ts", "topic", "rank", "page", "visits")
-        top.write.mode("overwrite").parquet(os.path.join(self.out_dir, f"epoch={epoch_id}"))
+        # A replayed micro-batch writes a new attempt; readers keep the newest per epoch.
+        top.write.parquet(os.path.join(self.out_dir, f"load=epoch-{epoch_id:012d}", f"attempt={new_attempt()}"))
 
 
 def write_top_pages_stream(log: DataFrame, out_dir: str, checkpoint: str, n: int = 10,
