@@ -95,3 +95,10 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The positions start, start + 1, ... of each span, one span after another."""
     ends = np.cumsum(sizes)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+
+
+def in_step(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order, longest first, in which sequences are walked side by side, and how many are that long at each step."""
+    order = np.argsort(-sizes, kind="stable")
+    longest = int(sizes.max(initial=0))
+    return order, len(sizes) - np.searchsorted(np.sort(sizes), np.arange(longest), "right")
