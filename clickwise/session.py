@@ -38,6 +38,10 @@ def build_session(app_name: str = "clickwise", master: str | None = None,
     return spark
 
 
+#: Folders made for local sessions that name none, by application id.
+_PRIVATE_ROOTS: dict[str, str] = {}
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -56,8 +60,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running clickwise jobs")
-        root = tempfile.mkdtemp(prefix="clickwise-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        app = spark.sparkContext.applicationId
+        root = _PRIVATE_ROOTS.get(app) or _PRIVATE_ROOTS.setdefault(app, tempfile.mkdtemp(prefix="clickwise-"))
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root
