@@ -65,22 +65,31 @@ def anchored(raw: np.ndarray, bounds: np.ndarray, least: int) -> tuple[np.ndarra
     return anchor, span_hashes(sums, first, first + n + least - 1), first, n
 
 
+def _sorted(key: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of so many bits, and where each stood; sorting values is much faster than sorting places."""
+    place = len(key).bit_length()
+    if bits + place > 64:
+        order = np.argsort(key)
+        return key[order], order
+    both = np.sort(key << np.uint64(place) | np.arange(len(key), dtype=np.uint64))
+    return both >> np.uint64(place), (both & np.uint64((1 << place) - 1)).astype(np.int64)
+
+
 def _suffixes(text: np.ndarray) -> np.ndarray:
     """The suffixes of a text in order, by prefix doubling."""
-    n = len(text)
-    padded = np.concatenate([text, np.zeros(8, np.uint8)]).astype(np.uint64)
-    key = np.zeros(n, np.uint64)
-    for k in range(8):
+    n, known = len(text), 5
+    padded = np.concatenate([text, np.zeros(known, np.uint8)]).astype(np.uint64)
+    key, bits = np.zeros(n, np.uint64), 8 * known
+    for k in range(known):
         key = key << np.uint64(8) | padded[k : n + k]
-    known = 8
+    rank, width = np.empty(n, np.uint64), n.bit_length()
     while True:
-        order = np.argsort(key, kind="stable")
-        ordered = key[order]
-        rank = np.empty(n, np.uint64)
-        rank[order] = np.append(1, 1 + np.cumsum(ordered[1:] != ordered[:-1])).astype(np.uint64)
-        if rank.max() == n:
+        ordered, order = _sorted(key, bits)
+        numbers = np.cumsum(np.append(True, ordered[1:] != ordered[:-1])).astype(np.uint64)
+        rank[order] = numbers
+        if numbers[-1] == n:
             return order
-        key = rank << np.uint64(32)
+        key, bits = rank << np.uint64(width), 2 * width
         key[: n - known] |= rank[known:]
         known *= 2
 
