@@ -66,7 +66,7 @@ class Model:
         self.languages = languages
         share = (counts + 0.5) / (counts + 0.5).sum(axis=0)
         scores = np.log(share)
-        self.scores = (scores - scores.max(axis=1, keepdims=True)).astype(np.float32)
+        self.scores = (scores - scores.max(axis=1, keepdims=True, initial=-np.inf)).astype(np.float32)
         self.candidates = scripts >= SCRIPT_SHARE * np.maximum(scripts.sum(axis=0), 1)
         self.candidates[0] = True
         self.candidates[~self.candidates.any(axis=1)] = True

@@ -91,7 +91,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, reach: float = RE
     """
     usable = _usable(vectors)
     usual = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = usual["size"] if usual else 1
+    if not usual:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    size = usual["size"]
     usable = usable.filter(F.size("embedding") == size).select(
         "vec_id", "embedding", F.struct(F.xxhash64("embedding").alias("a"), F.xxhash64(F.lit(1), "embedding").alias("b")).alias("key")
     )
@@ -117,7 +119,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, reach: float = RE
     held = np.zeros(len(books[0]) * width, np.int64)
     for row in celled.groupBy("cell").count().collect():
         held[row["cell"]] = row["count"]
-    parts = F.element_at(F.array(*[F.lit(int(n) // CHUNK + 1) for n in held] or [F.lit(1)]), F.col("cell") + 1)
+    parts = F.element_at(F.array(*[F.lit(int(n) // CHUNK + 1) for n in held]), F.col("cell") + 1)
     index = celled.groupBy("cell", F.pmod(F.xxhash64("first_id"), parts).alias("part")).agg(
         F.collect_list(F.struct("first_id", "embedding")).alias("entries")
     )
