@@ -7,8 +7,9 @@ sets. Equal sets are one class from the start, so copies never meet pair by pair
 
 A large group of copies that differ a little fills the same bands. There, each document is first
 compared with one centre, the member with the fewest shingles of its own. Only pairs that this leaves
-open, and whose shingles shared with anyone could still reach the threshold, are compared as well.
-No link is lost that way: two documents linked with one centre are in one group already.
+open are compared as well, once each: two documents linked with one centre are in one group already, and
+two whose similarities to the centre differ by more than a link allows, or whose shingles shared with
+anyone are too few, cannot be linked.
 """
 
 from __future__ import annotations
@@ -116,22 +117,23 @@ def _own_shingles(sets: DataFrame) -> DataFrame:
     )
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets reach the similarity."""
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) with the similarity of their full sets, and whether it links them."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = _unpack(x.as_buffer()), _unpack(y.as_buffer())
-                both = np.sort(np.concatenate([x, y]))
-                common = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * common >= percent * (len(both) - common))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            common, union = np.zeros(batch.num_rows, np.int64), np.ones(batch.num_rows, np.int64)
+            for i, (x, y) in enumerate(zip(batch.column(2), batch.column(3), strict=True)):
+                both = np.sort(np.concatenate([_unpack(x.as_buffer()), _unpack(y.as_buffer())]))
+                common[i] = np.count_nonzero(both[1:] == both[:-1])
+                union[i] = len(both) - common[i]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(common / union), pa.array(100 * common >= percent * union)], ["a", "b", "similarity", "linked"]
+            )
 
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
     joined = pairs.join(side("a"), "a").join(side("b"), "b")
-    return joined.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
+    return joined.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long, similarity double, linked boolean")
 
 
 def components(links: DataFrame, folder: str) -> DataFrame:
@@ -172,7 +174,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sketches = spark.read.parquet(f"{folder}/sketches")
     same = ["set_a", "set_b"]
     classes = sketches.filter("size > 0").groupBy(*same).agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands"))
-    filled = classes.select("id", F.explode("bands").alias("band"))
+    filled = classes.select("id", "bands", F.explode("bands").alias("band"))
     met = filled.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
     filled.join(met, "band").write.parquet(f"{folder}/bands")
     filled = spark.read.parquet(f"{folder}/bands")
@@ -194,21 +196,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         return common * 100 >= (size + size_2 - common) * percent
 
     col = F.col
-    stars = members.filter("id != centre.id").filter(possible(col("size"), col("shared"), col("centre.size"), col("centre.shared")))
-    _confirmed(stars.select(col("id").alias("a"), col("centre.id").alias("b")).distinct(), sets, percent).write.parquet(f"{folder}/stars")
+    stars = members.filter("id != centre.id").select(col("id").alias("a"), col("centre.id").alias("b")).distinct()
+    _compared(stars, sets, percent).write.parquet(f"{folder}/stars")
     stars = spark.read.parquet(f"{folder}/stars")
-    near = members.filter("id != centre.id").select("band", "id", "size", "shared", col("centre.id").alias("centre"))
-    near = near.join(stars.select(col("a").alias("id"), col("b").alias("centre"), F.lit(True).alias("linked")), ["id", "centre"], "left")
-    near = near.select("band", "id", "size", "shared", F.coalesce("linked", F.lit(False)).alias("linked"))
+    near = members.select("band", "bands", "id", "size", "shared", col("centre.id").alias("centre"))
+    near = near.join(stars.select(col("a").alias("id"), col("b").alias("centre"), "similarity", "linked"), ["id", "centre"])
     x, y = near.filter("not linked").alias("x"), near.alias("y")
     rest = x.join(
         y,
         (col("x.band") == col("y.band"))
         & ((col("x.id") < col("y.id")) | col("y.linked"))
-        & possible(col("x.size"), col("x.shared"), col("y.size"), col("y.shared")),
+        & (F.abs(col("x.similarity") - col("y.similarity")) <= 1.000001 - percent / 100)
+        & possible(col("x.size"), col("x.shared"), col("y.size"), col("y.shared"))
+        & F.expr("element_at(array_intersect(x.bands, y.bands), 1) = x.band"),
     )
     rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-    links = reduce(DataFrame.union, [stars, _confirmed(rest, sets, percent)])
+    links = reduce(DataFrame.union, [found.filter("linked").select("a", "b") for found in (stars, _compared(rest, sets, percent))])
     groups = components(links, folder)
 
     classes = classes.select(*same, "id").join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
