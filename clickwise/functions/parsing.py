@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 # An integer field: optional surrounding Unicode white space, optional sign, ASCII digits.
 INT_TEXT = r"(?U)^\s*([+-]?[0-9]+)\s*$"
 # A JSON count: optional minus sign and decimal digits, nothing else.
-COUNT_TEXT = r"^-?[0-9]+$"
+COUNT_TEXT = r"^-?[0-9]+\z"
 # Event time: four-digit year, then month, day, hour, minute, second of one or two digits.
-ISO_SECONDS = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+ISO_SECONDS = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 # Leading or trailing Unicode white space (tabs and carriage returns included).
 EDGE_SPACE = r"(?U)^\s+|\s+$"
 

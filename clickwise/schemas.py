@@ -13,21 +13,12 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-URL = StructType([StructField("topic", StringType()), StructField("page", StringType())])
-
+# JSON fields are read as variants, so that their JSON types can be checked.
+URL_JSON = "url: struct<topic: variant, page: variant>"
 # A click message value: {"client_id", "timestamp", "url": {"topic", "page"}}.
-CLICK_JSON = StructType([
-    StructField("client_id", StringType()),
-    StructField("timestamp", StringType()),
-    StructField("url", URL),
-])
-
-# A page-summary record; visits is read as text so that 7 and "7" both arrive.
-SUMMARY_JSON = StructType([
-    StructField("timestamp", StringType()),
-    StructField("url", URL),
-    StructField("visits", StringType()),
-])
+CLICK_JSON = f"client_id: variant, timestamp: variant, {URL_JSON}"
+# A page-summary record; visits is a number or numeric text.
+SUMMARY_JSON = f"timestamp: variant, {URL_JSON}, visits: variant"
 
 # The message log as a consumer sees it.
 MESSAGE_LOG = StructType([

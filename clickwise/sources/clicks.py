@@ -21,7 +21,10 @@ def decode_click_messages(log: DataFrame) -> DataFrame:
     exactly as sent; repeated deliveries stay separate clicks.
     """
     decoded = log.select("msg_partition", "msg_offset", "arrival_ts", "value",
-                         parse_once(F.from_json(F.col("value"), CLICK_JSON)))
+                         parse_object(F.col("value"), CLICK_JSON))
+    decoded = decoded.select("msg_partition", "msg_offset", "arrival_ts", "value", json_text("client_id").alias("client_id"),
+                             json_text("timestamp").alias("timestamp"),
+                             F.struct(json_text("url.topic").alias("topic"), json_text("url.page").alias("page")).alias("url"))
     ts_ms = iso_seconds_to_epoch_ms(F.col("timestamp"))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null value"))
@@ -40,15 +43,23 @@ def decode_click_messages(log: DataFrame) -> DataFrame:
     )
 
 
-def parse_once(parsed_struct: Column) -> Column:
-    """Expand a parsed JSON struct into top-level columns through a generator.
+def parse_object(value: Column, schema: str) -> Column:
+    """Parse a value that is one JSON object, and nothing else, into top-level columns.
 
-    A filter on fields of a projected ``from_json`` is pushed below the projection and
-    re-parses the JSON once per field it reads.  Generator outputs cannot be inlined that
-    way, so each value is parsed exactly once however many checks follow.  A null value
-    yields one row of nulls.
+    The value is read as the only element of an array, which leaves no room for text or a second
+    object after it. A filter on fields of a projected ``from_json`` would be pushed below the
+    projection and parse again for each field; the output of a generator cannot be inlined that way.
+    Any other value yields one row of nulls.
     """
-    return F.inline(F.array(parsed_struct))
+    strict = {"allowSingleQuotes": "false"}
+    read = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<struct<{schema}>>", strict)
+    whole = value.rlike(r"^\s*\{") & value.rlike(r"\}\s*\z")
+    return F.inline(F.transform(F.array(read), lambda found: F.when((F.size(found) == 1) & whole, found[0])))
+
+
+def json_text(field: str) -> Column:
+    """A JSON field as text if it is a string, else null."""
+    return F.when(F.schema_of_variant(F.col(field)) == "STRING", F.col(field).cast("string"))
 
 
 def click_events(log: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickwise.functions.parsing import iso_seconds_to_epoch_ms, strict_long
 from clickwise.schemas import SUMMARY_JSON
-from clickwise.sources.clicks import parse_once
+from clickwise.sources.clicks import json_text, parse_object
 
 SUMMARY_COLUMNS = ["feed_file", "record_no", "batch_ts", "topic", "page", "visits"]
 QUARANTINE_COLUMNS = ["feed_file", "record_no", "value", "reject_reason"]
@@ -20,7 +20,10 @@ def decode_summary_records(feed: DataFrame) -> DataFrame:
     fits in 64 bits; ``7.0``, words, empty text, null or a missing field reject the
     record.  Negative counts are accepted.
     """
-    decoded = feed.select("feed_file", "record_no", "value", parse_once(F.from_json(F.col("value"), SUMMARY_JSON)))
+    decoded = feed.select("feed_file", "record_no", "value", parse_object(F.col("value"), SUMMARY_JSON))
+    count = F.when(F.schema_of_variant("visits").isin("STRING", "BIGINT"), F.col("visits").cast("string"))
+    decoded = decoded.select("feed_file", "record_no", "value", json_text("timestamp").alias("timestamp"), count.alias("visits"),
+                             F.struct(json_text("url.topic").alias("topic"), json_text("url.page").alias("page")).alias("url"))
     batch_ts = iso_seconds_to_epoch_ms(F.col("timestamp"))
     visits = strict_long(F.col("visits"))
     reason = (
