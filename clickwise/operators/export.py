@@ -30,6 +30,12 @@ def write_lines(rows: DataFrame, path: str) -> None:
     rows.select("line").write.text(path)
 
 
+def write_short_user_reports(rows: DataFrame, path: str) -> None:
+    """Write one file per user under ``path/user_id=<id>/``, for reports of at most a few lines each."""
+    ordered = rows.repartition("user_id").sortWithinPartitions("user_id", "rank")
+    ordered.select("user_id", "line").write.partitionBy("user_id").text(path)
+
+
 def write_user_reports(rows: DataFrame, path: str) -> None:
     """Write one report per user under ``path/user_id=<id>/``, lines in rank order.
 

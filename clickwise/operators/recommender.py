@@ -71,19 +71,24 @@ def sample_predictions(predictions: DataFrame, titles: DataFrame, fraction: floa
 
 # --- alternating least squares -------------------------------------------------------------
 
-def fit_als(train: DataFrame, rank: int = 10, max_iter: int = 5, reg_param: float = 0.01, seed: int = 42) -> ALSModel:
+def fit_als(train: DataFrame, rank: int = 10, max_iter: int = 5, reg_param: float = 0.01, seed: int = 42,
+            blocks: int | None = None) -> ALSModel:
     """Explicit-feedback ALS with the given settings (Spark's defaults differ, so all are set).
 
-    The training ratings are persisted for the iterations; unseen users or items score
-    nothing (``coldStartStrategy='drop'``).
+    The training ratings are persisted for the fit alone; unseen users or items score nothing
+    (``coldStartStrategy='drop'``).  Factors are split into ``blocks`` blocks, by default one for
+    each core of the cluster.
     """
+    blocks = blocks or max(10, train.sparkSession.sparkContext.defaultParallelism)
     data = train.select("user_id", "item_id", F.col("rating").cast("float").alias("rating"))
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed, implicitPrefs=False,
               nonnegative=False, userCol="user_id", itemCol="item_id", ratingCol="rating",
-              coldStartStrategy="drop")
-    model = als.fit(data)
-    return model
+              coldStartStrategy="drop", numUserBlocks=blocks, numItemBlocks=blocks)
+    try:
+        return als.fit(data)
+    finally:
+        data.unpersist()
 
 
 def factor_table(model: ALSModel) -> DataFrame:

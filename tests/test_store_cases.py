@@ -1,104 +1,80 @@
-"""The store's example cases: visit counters, top pages and recommendations."""
+"""Visit counters, top pages and recommendations on a small made-up news site."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickwise.operators import ranking, store
 
+COUNTERS = "client_id string, batch_ts long, topic string, page string, visits long"
+SUMMARIES = "batch_ts long, topic string, page string, visits long"
 
-def _visits(spark, rows):
-    views = spark.createDataFrame(rows, "client_id string, batch_ts long, topic string, page string")
-    return views.groupBy("client_id", "batch_ts", "topic", "page").agg(F.count(F.lit(1)).alias("visits"))
+# The newest hour of the "sport" topic, most visited first, and three hours before it.
+NEWEST = {"final": 50, "transfer": 31, "injury": 18, "draw": 12, "table": 5}
+HOURS = {100: {"preview": 9}, 200: {"preview": 14, "draw": 3}, 300: {"table": 8, "final": 2}, 400: NEWEST}
 
 
-def test_visit_counters(spark):
-    rows = ([("A", 1, "T1", "T1.P1")] + [("A", 1, "T1", "T1.P2")] * 4 + [("A", 1, "T1", "T1.P3"), ("A", 1, "T2", "T2.P2"),
-            ("B", 1, "T2", "T2.P1"), ("B", 1, "T2", "T2.P2")])
-    counters = _visits(spark, rows)
-    got = ranking.client_page_visits(counters, "A", 1, "T1").collect()
-    assert [(r.position, r.page, r.visits) for r in got] == [(1, "T1.P1", 1), (2, "T1.P2", 4), (3, "T1.P3", 1)]
-    assert ranking.client_page_visits(counters, "B", 1, "T1").count() == 0
+def _summaries(spark, hours, topic="sport"):
+    return spark.createDataFrame([(hour, topic, page, n) for hour, pages in hours.items() for page, n in pages.items()], SUMMARIES)
 
 
-def test_merge_adds_and_creates(spark):
-    existing = _visits(spark, [("A", 1, "T1", "P1")] * 2)
-    delta = _visits(spark, [("A", 1, "T1", "P1"), ("B", 1, "T1", "P1")])
-    got = {(r.client_id, r.visits) for r in store.merge_visit_counters(existing, delta).collect()}
-    assert got == {("A", 3), ("B", 1)}
+def _recommended(spark, seen, n=10, hours=HOURS):
+    """Pages recommended to one reader who saw these (hour, page) pairs, in no order."""
+    summaries = _summaries(spark, hours)
+    counters = spark.createDataFrame([("mia", hour, "sport", page, 1) for hour, page in seen], COUNTERS)
+    readers = spark.createDataFrame([("mia",)], "client_id string")
+    return {r.page for r in ranking.recommend_pages(readers, summaries, summaries.select("batch_ts").distinct(), counters, n, 3).collect()}
 
 
-def _summaries(spark, table):
-    rows = [(b, t, f"{t}.{p}", v) for (b, t), pages in table.items() for p, v in pages.items()]
-    return spark.createDataFrame(rows, "batch_ts long, topic string, page string, visits long")
+@pytest.mark.parametrize(
+    ("seen", "n", "expected"),
+    [
+        ([], 10, set(NEWEST)),
+        ([], 2, {"final", "transfer"}),
+        ([(400, "final"), (300, "draw")], 10, {"transfer", "injury", "table"}),
+        ([(400, "final")], 2, {"transfer"}),
+        ([(100, "final"), (100, "transfer")], 2, {"final", "transfer"}),
+        ([(200 + 100 * (i % 3), page) for i, page in enumerate(NEWEST)], 10, set()),
+    ],
+    ids=["no history", "shorter list", "seen pages go", "no page moves up", "old visits are forgotten", "all seen"],
+)
+def test_recommendations(spark, seen, n, expected):
+    assert _recommended(spark, seen, n) == expected
 
 
-TOP = {(1, "T1"): {"P1": 7, "P2": 2, "P3": 4}, (1, "T2"): {"P2": 3}, (2, "T1"): {"P4": 2},
-       (2, "T2"): {"P1": 1, "P2": 3}, (3, "T1"): {"P2": 7}, (3, "T2"): {"P1": 4, "P2": 2},
-       (3, "T3"): {"P1": 2, "P2": 1}, (4, "T1"): {"P1": 1, "P2": 2}, (4, "T2"): {"P1": 4, "P2": 2}, (4, "T3"): {"P1": 3}}
+def test_recommendations_with_fewer_hours_than_the_horizon(spark):
+    assert _recommended(spark, [(300, "table")], hours={300: HOURS[300]}) == {"final"}
 
 
-def test_top_pages(spark):
-    s = _summaries(spark, TOP)
-    top = ranking.top_pages(s, 10).where("batch_ts = 1 AND topic = 'T1'").orderBy("rank").collect()
-    assert [r.page for r in top] == ["T1.P1", "T1.P3", "T1.P2"]
-    assert ranking.top_pages(s, 2).where("batch_ts = 1 AND topic = 'T1'").count() == 2
-    assert ranking.top_pages(s, 10).where("batch_ts = 2 AND topic = 'T3'").count() == 0
+def test_page_counters_of_one_reader(spark):
+    counters = spark.createDataFrame(
+        [("mia", 100, "sport", "table", 6), ("mia", 100, "sport", "draw", 2), ("mia", 100, "arts", "opera", 1), ("leo", 100, "arts", "opera", 3)], COUNTERS
+    )
+    got = ranking.client_page_visits(counters, "mia", 100, "sport").collect()
+    assert [(r.position, r.page, r.visits) for r in got] == [(1, "draw", 2), (2, "table", 6)]
+    assert ranking.client_page_visits(counters, "leo", 100, "sport").count() == 0
 
 
-def test_upsert_keeps_both_counts_unless_replacing(spark):
-    old = _summaries(spark, {(1, "T1"): {"P1": 7}})
-    new = _summaries(spark, {(1, "T1"): {"P1": 9}})
-    assert store.upsert_page_summaries(old, new).count() == 2
-    assert [r.visits for r in store.upsert_page_summaries(old, new, replace=True).collect()] == [9]
-    assert store.upsert_page_summaries(old, old).count() == 1
-
-
-SHARED = {1: [1, 2, 4, 5, 3, 5], 2: [7, 4, 3, 7, 8, 1], 3: [9, 2, 3, 5, 6, 2], 4: [1, 7, 4, 2, 1, 1]}
-EARLY = [("A", 1, "T1", "T1.P1"), ("A", 1, "T1", "T1.P2"), ("A", 1, "T1", "T1.P3"), ("A", 2, "T1", "T1.P2"),
-         ("A", 2, "T1", "T1.P2")]
-
-
-def _recommend(spark, shared, visits, n):
-    table = {(b, "T1"): {f"P{i + 1}": v for i, v in enumerate(counts) if v is not None} for b, counts in shared.items()}
-    s = _summaries(spark, table)
-    batches = s.select("batch_ts").distinct()
-    counters = _visits(spark, visits) if visits else spark.createDataFrame(
-        [], "client_id string, batch_ts long, topic string, page string, visits long")
-    clients = spark.createDataFrame([("A",)], "client_id string")
-    out = ranking.recommend_pages(clients, s, batches, counters, n, 3)
-    return sorted(r.page for r in out.where("client_id = 'A' AND topic = 'T1'").collect())
-
+def test_merged_counters_add_up(spark):
+    old = spark.createDataFrame([("mia", 100, "sport", "draw", 11)], COUNTERS)
+    delta = spark.createDataFrame([("mia", 100, "sport", "draw", 5), ("leo", 200, "arts", "opera", 1)], COUNTERS)
+    assert {(r.client_id, r.visits) for r in store.merge_visit_counters(old, delta).collect()} == {("mia", 16), ("leo", 1)}
 
-def test_recommend_happy_case(spark):
-    visits = EARLY + [("A", 4, "T1", "T1.P1"), ("A", 4, "T1", "T1.P2"), ("A", 4, "T1", "T1.P6")]
-    assert _recommend(spark, SHARED, visits, 3) == ["T1.P3", "T1.P4"]
-    assert _recommend(spark, SHARED, visits, 10) == ["T1.P3", "T1.P4", "T1.P5"]
 
+def test_top_pages_by_visits(spark):
+    top = ranking.top_pages(_summaries(spark, HOURS), 3).orderBy("batch_ts", "rank").collect()
+    assert [r.page for r in top if r.batch_ts == 400] == ["final", "transfer", "injury"]
+    assert [r.page for r in top if r.batch_ts == 100] == ["preview"]
 
-def test_recommend_without_history(spark):
-    assert _recommend(spark, SHARED, [], 10) == [f"T1.P{i}" for i in range(1, 7)]
-    assert _recommend(spark, SHARED, [], 3) == ["T1.P2", "T1.P3", "T1.P4"]
 
-
-def test_recommend_everything_seen(spark):
-    visits = EARLY + [("A", 4, "T1", f"T1.P{i}") for i in range(1, 7)]
-    assert _recommend(spark, SHARED, visits, 10) == []
-
-
-def test_recommend_only_own_pages_popular(spark):
-    shared = {b: c for b, c in SHARED.items() if b < 4}
-    shared[4] = [None, 2, None, 2, None, 1]
-    visits = EARLY + [("A", 4, "T1", "T1.P2"), ("A", 4, "T1", "T1.P4"), ("A", 4, "T1", "T1.P6")]
-    assert _recommend(spark, shared, visits, 10) == []
-
-
-def test_recommend_two_batches(spark):
-    shared = {b: c for b, c in SHARED.items() if b < 3}
-    assert _recommend(spark, shared, EARLY, 10) == ["T1.P4", "T1.P5", "T1.P6"]
+def test_changed_summaries_stay_unless_replaced(spark):
+    old, new = (_summaries(spark, {100: {"draw": n}}) for n in (21, 34))
+    assert store.upsert_page_summaries(old, old).count() == 1
+    assert store.upsert_page_summaries(old, new).count() == 2
+    assert [r.visits for r in store.upsert_page_summaries(old, new, replace=True).collect()] == [34]
 
 
-def test_empty_registry_gives_no_rows(spark):
-    empty = spark.createDataFrame([], "batch_ts long, topic string, page string, visits long")
-    counters = spark.createDataFrame([], "client_id string, batch_ts long, topic string, page string, visits long")
-    clients = spark.createDataFrame([("A",)], "client_id string")
-    assert ranking.recommend_pages(clients, empty, empty.select("batch_ts"), counters).count() == 0
-    assert ranking.latest_batches(empty.select("batch_ts")).count() == 0
+def test_an_empty_store_gives_no_rows(spark):
+    summaries, counters = spark.createDataFrame([], SUMMARIES), spark.createDataFrame([], COUNTERS)
+    readers = spark.createDataFrame([("mia",)], "client_id string")
+    assert ranking.recommend_pages(readers, summaries, summaries.select("batch_ts"), counters).count() == 0
+    assert ranking.latest_batches(summaries.select("batch_ts")).count() == 0
