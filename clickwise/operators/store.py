@@ -1,24 +1,20 @@
 """The click store: per-client visit counters, page summaries and the batch registry.
 
-Tables are folders of Parquet written one load at a time under
-``load=<id>/attempt=<n>``.  Nothing is ever deleted: repeating a load (a retried
-micro-batch, a rerun file load) writes a new attempt, and readers use only the newest
-committed attempt of each load, so a repeat replaces its rows instead of adding them
-again, while different loads add up.  Readers then merge the loads: counters are
-summed, summaries and batches made distinct.
+Tables are written one load at a time (see ``loads``): repeating a load, as a retried
+micro-batch or a rerun file load does, replaces its rows instead of adding them again, while
+different loads add up.  Readers then merge the loads: counters are summed, summaries and
+batches made distinct.
 """
 
 from __future__ import annotations
 
 import os
-import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwise.operators import loads
 from clickwise.schemas import BATCHES, CLIENT_VISITS, PAGE_SUMMARIES
-from clickwise.sources.tables import read_or_empty
 
 VISIT_KEY = ["client_id", "batch_ts", "topic", "page"]
 SUMMARY_COLUMNS = ["batch_ts", "topic", "page", "visits"]
@@ -54,25 +50,6 @@ def visit_counts_per_event_time(clicks: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("visits"))
 
 
-def new_attempt() -> str:
-    """A folder name that sorts after every earlier attempt of the same load."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
-def latest_attempts(df: DataFrame) -> DataFrame:
-    """Rows of the newest committed attempt of each load.
-
-    A failed write never commits files into its attempt folder, so it has no rows and
-    cannot be the newest attempt seen here.  The (load, attempt) table has one row per
-    attempt, so it stays small however many rows the loads hold.
-    """
-    if "attempt" not in df.columns:
-        return df
-    newest = df.select("load", F.col("attempt").cast("string").alias("attempt")).distinct().groupBy("load").agg(
-        F.max("attempt").alias("attempt"))
-    return df.withColumn("attempt", F.col("attempt").cast("string")).join(newest, ["load", "attempt"], "left_semi")
-
-
 class ClickStore:
     """The three store tables under one root folder."""
 
@@ -85,38 +62,27 @@ class ClickStore:
     def table_path(self, table: str) -> str:
         return os.path.join(self.root, table)
 
-    def load_path(self, table: str, load_id: str) -> str:
-        return os.path.join(self.root, table, f"load={load_id}")
-
     def write_load(self, table: str, rows: DataFrame, load_id: str) -> None:
-        """Write one load of a table as a new attempt; earlier attempts stop counting."""
-        columns = [f.name for f in self.TABLES[table].fields]
-        rows.select(*columns).write.parquet(os.path.join(self.load_path(table, load_id), f"attempt={new_attempt()}"))
+        """Write one load of a table; earlier rows of the same load stop counting."""
+        loads.write_load(self.table_path(table), rows.select(*self.TABLES[table].names), load_id)
 
     def _read(self, table: str) -> DataFrame:
-        schema = self.TABLES[table]
-        df = latest_attempts(read_or_empty(self.spark, self.table_path(table), schema))
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-
-    def read_load(self, table: str, load_id: str) -> DataFrame:
-        """The newest attempt of one load."""
-        schema = self.TABLES[table]
-        df = latest_attempts(read_or_empty(self.spark, self.table_path(table), schema))
-        if "load" in df.columns:
-            df = df.where(F.col("load").cast("string") == load_id)
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        return loads.read_loads(self.spark, self.table_path(table), self.TABLES[table])
 
     def client_visits(self) -> DataFrame:
         """Counters summed over all loads."""
         raw = self._read("client_visits")
         return raw.groupBy(*VISIT_KEY).agg(F.sum("visits").alias("visits"))
 
+    def compact_client_visits(self) -> None:
+        """Replace the counters of all loads by their sums, one row per key.
+
+        The loads are closed by this: writing one of them again changes nothing.
+        """
+        loads.merge_loads(self.table_path("client_visits"), self.client_visits())
+
     def page_summaries(self) -> DataFrame:
         return self._read("page_summaries").distinct()
 
     def batches(self) -> DataFrame:
         return self._read("batches").distinct()
-
-    def load_ids(self, table: str) -> DataFrame:
-        """Loads present in a table, for audits."""
-        return read_or_empty(self.spark, self.table_path(table), self.TABLES[table]).select("load").distinct()

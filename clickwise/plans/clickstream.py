@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.operators import ranking, store as store_ops, windows
-from clickwise.operators.store import ClickStore, new_attempt
+from clickwise.operators.loads import new_attempt
+from clickwise.operators.store import ClickStore
 from clickwise.session import new_work_dir
 from clickwise.sources import clicks as click_src, summaries as summary_src
 from clickwise.sources.quarantine import read_accepted, write_with_quarantine
@@ -138,12 +139,13 @@ def recent_client_pages(spark: SparkSession, data_dir: str, horizon: int = 3) ->
     return ranking.recent_client_pages(st.client_visits(), st.batches(), horizon)
 
 
-def recommend_pages(spark: SparkSession, data_dir: str, n: int = 10, horizon: int = 3) -> DataFrame:
-    """Popular pages of the newest batch that each client has not seen recently."""
+def recommend_pages(spark: SparkSession, data_dir: str, n: int = 10, horizon: int = 3,
+                    client_id: str | None = None, topic: str | None = None) -> DataFrame:
+    """Popular pages of the newest batch that each client, or one, has not seen recently."""
     click_rows = clicks(spark, data_dir)
     st = write_windowed_store(spark, click_rows, new_work_dir(spark, "store"))
     return ranking.recommend_pages(click_rows.select("client_id"), st.page_summaries(), st.batches(),
-                                   st.client_visits(), n, horizon)
+                                   st.client_visits(), n, horizon, client_id, topic)
 
 
 # --- the file loaders --------------------------------------------------------------------

@@ -53,6 +53,15 @@ PAGE_SUMMARIES = StructType([
     StructField("visits", LongType()),
 ])
 
+WINDOW_TOP_PAGES = StructType([
+    StructField("window_start", LongType()),
+    StructField("batch_ts", LongType()),
+    StructField("topic", StringType()),
+    StructField("rank", LongType()),
+    StructField("page", StringType()),
+    StructField("visits", LongType()),
+])
+
 BATCHES = StructType([StructField("batch_ts", LongType())])
 
 RATINGS = StructType([

@@ -38,5 +38,5 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A written Parquet table, or no rows of ``schema`` when nothing was written yet."""
     if path_exists(spark, path):
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)

@@ -10,14 +10,14 @@ micro-batch and overwrite it on replay, so a retried batch changes nothing.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickwise.operators import store as store_ops
-from clickwise.operators.store import ClickStore, new_attempt
+from clickwise.operators.loads import new_attempt, write_load
+from clickwise.operators.store import ClickStore
 from clickwise.schemas import MESSAGE_LOG
 from clickwise.sources import clicks as click_src
 
@@ -139,6 +139,18 @@ def write_unique_visitors_stream(log: DataFrame, out_dir: str, checkpoint: str,
     return run(_start(writer, trigger_seconds), trigger_seconds)
 
 
+def _with_batch_ts(rows: DataFrame, folder: str) -> DataFrame:
+    """Rows of closed windows with their window's batch_ts, the least ``min_ts`` over its groups.
+
+    The keys are written first: adaptive execution is off inside a micro-batch, and only a
+    written table tells the planner that they are small.  They are then broadcast, so the
+    rows of one busy window never meet in one task.
+    """
+    path = f"{folder}/_window_keys/{new_attempt()}"
+    rows.groupBy("window_start").agg(F.min("min_ts").alias("batch_ts")).coalesce(1).write.parquet(path)
+    return rows.join(rows.sparkSession.read.parquet(path), "window_start")
+
+
 class TopPagesWriter:
     """foreachBatch: rank each closed window's pages per topic and write the top n."""
 
@@ -148,12 +160,11 @@ class TopPagesWriter:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         rows = batch.select(_window_start().alias("window_start"), "topic", "page", "visits", "min_ts")
-        keys = rows.groupBy("window_start").agg(F.min("min_ts").alias("batch_ts"))
         w = Window.partitionBy("window_start", "topic").orderBy(F.desc("visits"), F.desc("page"))
-        ranked = rows.join(keys, "window_start").withColumn("rank", F.row_number().over(w).cast("bigint"))
+        ranked = _with_batch_ts(rows, self.out_dir).withColumn("rank", F.row_number().over(w).cast("bigint"))
         top = ranked.where(F.col("rank") <= self.n).select("window_start", "batch_ts", "topic", "rank", "page", "visits")
-        # A replayed micro-batch writes a new attempt; readers keep the newest per epoch.
-        top.write.parquet(os.path.join(self.out_dir, f"load=epoch-{epoch_id:012d}", f"attempt={new_attempt()}"))
+        # A replayed micro-batch replaces its own rows.
+        write_load(self.out_dir, top, f"epoch-{epoch_id:012d}")
 
 
 def write_top_pages_stream(log: DataFrame, out_dir: str, checkpoint: str, n: int = 10,
@@ -167,9 +178,8 @@ def write_top_pages_stream(log: DataFrame, out_dir: str, checkpoint: str, n: int
 class StoreWriter:
     """foreachBatch: merge one micro-batch of closed windows into the click store.
 
-    Each window's batch_ts is the least ``min_ts`` over its groups.  Client counters,
-    page summaries and then the batch registry are written as load ``epoch-<id>``; a
-    replayed micro-batch overwrites its own load, so it is never counted twice.
+    Client counters, page summaries and then the batch registry are written as load
+    ``epoch-<id>``; a replayed micro-batch replaces its own load, so it is never counted twice.
     """
 
     def __init__(self, store: ClickStore):
@@ -193,8 +203,7 @@ class StoreWriter:
         rows = batch.select(_window_start().alias("window_start"), "client_id", "topic", "page", "visits", "min_ts")
         rows = rows.persist()
         try:
-            keys = rows.groupBy("window_start").agg(F.min("min_ts").alias("batch_ts"))
-            views = rows.join(keys, "window_start")
+            views = _with_batch_ts(rows, self.store.root)
             load_id = self.load_id(epoch_id)
             self.write_client_visits(views, load_id)
             self.write_page_summaries(views, load_id)

@@ -78,3 +78,59 @@ def test_an_empty_store_gives_no_rows(spark):
     readers = spark.createDataFrame([("mia",)], "client_id string")
     assert ranking.recommend_pages(readers, summaries, summaries.select("batch_ts"), counters).count() == 0
     assert ranking.latest_batches(summaries.select("batch_ts")).count() == 0
+
+
+def _store(spark, scratch, **loads_by_id):
+    kept = store.ClickStore(spark, scratch)
+    for load_id, counters in loads_by_id.items():
+        kept.write_load("client_visits", spark.createDataFrame(counters, COUNTERS), load_id)
+    return kept
+
+
+def _visits(kept):
+    return {(r.client_id, r.visits) for r in kept.client_visits().collect()}
+
+
+MIA, LEO = ("mia", 100, "sport", "draw", 5), ("leo", 100, "sport", "draw", 2)
+
+
+def test_loads_add_up_and_a_repeated_load_replaces_its_rows(spark, scratch):
+    kept = _store(spark, scratch, first=[MIA], second=[MIA, LEO])
+    assert _visits(kept) == {("mia", 10), ("leo", 2)}
+    kept.write_load("client_visits", spark.createDataFrame([LEO], COUNTERS), "second")
+    assert _visits(kept) == {("mia", 5), ("leo", 2)}
+
+
+def test_a_repeated_load_without_rows_removes_the_earlier_ones(spark, scratch):
+    kept = _store(spark, scratch, first=[MIA])
+    kept.write_load("client_visits", spark.createDataFrame([], COUNTERS), "first")
+    assert _visits(kept) == set()
+
+
+def test_rows_without_a_commit_are_not_read(spark, scratch):
+    kept = _store(spark, scratch, first=[MIA])
+    spark.createDataFrame([LEO], COUNTERS).write.parquet(f"{scratch}/client_visits/load=first/attempt=stopped")
+    assert _visits(kept) == {("mia", 5)}
+
+
+def test_compacted_counters_stay_right_when_a_load_is_repeated(spark, scratch):
+    kept = _store(spark, scratch, first=[MIA], second=[MIA, LEO])
+    kept.compact_client_visits()
+    assert _visits(kept) == {("mia", 10), ("leo", 2)}
+    kept.write_load("client_visits", spark.createDataFrame([MIA, LEO], COUNTERS), "second")
+    assert _visits(kept) == {("mia", 10), ("leo", 2)}
+    kept.write_load("client_visits", spark.createDataFrame([LEO], COUNTERS), "third")
+    kept.compact_client_visits()
+    assert _visits(kept) == {("mia", 10), ("leo", 4)}
+
+
+def test_recommendations_for_one_client_and_topic(spark):
+    summaries = _summaries(spark, HOURS).union(_summaries(spark, {400: {"opera": 3, "ballet": 1}}, "arts"))
+    counters = spark.createDataFrame([("mia", 400, "arts", "opera", 1), ("leo", 400, "sport", "final", 1)], COUNTERS)
+    readers = spark.createDataFrame([("mia",), ("leo",), ("mia",)], "client_id string")
+    batches = summaries.select("batch_ts").distinct()
+    everything = {tuple(r) for r in ranking.recommend_pages(readers, summaries, batches, counters).collect()}
+    assert len(everything) == 2 * 7 - 2
+    for client, topic in [("mia", None), (None, "arts"), ("leo", "sport"), ("nobody", None)]:
+        got = ranking.recommend_pages(readers, summaries, batches, counters, client_id=client, topic=topic).collect()
+        assert sorted(map(tuple, got)) == sorted(r for r in everything if client in (None, r[0]) and topic in (None, r[1]))

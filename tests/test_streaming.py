@@ -4,7 +4,11 @@ import datetime as dt
 import json
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from clickwise.operators import windows as w
+from clickwise.operators.store import ClickStore
 from clickwise.plans import streaming as sp
 from clickwise.schemas import MESSAGE_LOG
 from clickwise.sources import clicks as click_src
@@ -56,21 +60,32 @@ def test_store_stream_replay_is_idempotent(spark, scratch):
     _write_log(spark, log_dir)
 
     class Crash(sc.StoreWriter):
+        """Fails in the first micro-batch with rows, between two of the three tables."""
+
         def write_page_summaries(self, views, load_id):
             super().write_page_summaries(views, load_id)
-            if load_id == self.load_id(1):
+            if not views.isEmpty():
                 raise RuntimeError("failure injected by the test")
 
     root = os.path.join(scratch, "store")
-    from clickwise.operators.store import ClickStore
-    try:
-        sp.run_store_stream(spark, log_dir, root, lateness="10 minutes",
-                            writer=Crash(ClickStore(spark, os.path.join(root, "store"))))
-    except Exception:
-        pass
-    store = sp.run_store_stream(spark, log_dir, root, lateness="10 minutes")
+    store = ClickStore(spark, os.path.join(root, "store"))
+    with pytest.raises(StreamingQueryException, match="failure injected by the test"):
+        sp.run_store_stream(spark, log_dir, root, lateness="10 minutes", writer=Crash(store))
+    assert store.client_visits().count() > 0
+    assert store.batches().count() == 0
+
+    sp.run_store_stream(spark, log_dir, root, lateness="10 minutes")
     views = _batch_views(spark, log_dir)
-    want = views.groupBy("client_id", "batch_ts", "topic", "page").sum("visits")
-    assert sorted(map(tuple, store.client_visits().collect())) == sorted(map(tuple, want.collect()))
-    got_batches = sorted(r.batch_ts for r in store.batches().collect())
-    assert got_batches == sorted(r.batch_ts for r in views.select("batch_ts").distinct().collect())
+    counters = views.groupBy("client_id", "batch_ts", "topic", "page").sum("visits")
+    summaries = w.page_unique_visitors(views).select("batch_ts", "topic", "page", "visits").distinct()
+    for got, want in [(store.client_visits(), counters), (store.page_summaries(), summaries), (store.batches(), views.select("batch_ts").distinct())]:
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_stream_top_pages(spark, scratch):
+    log_dir = os.path.join(scratch, "log")
+    _write_log(spark, log_dir)
+    got = sp.stream_top_pages(spark, log_dir, n=1, lateness="10 minutes", out_dir=os.path.join(scratch, "top"))
+    visitors = w.page_unique_visitors(_batch_views(spark, log_dir))
+    want = visitors.selectExpr("window_start", "batch_ts", "topic", "1L", "page", "visits")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
