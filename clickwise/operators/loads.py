@@ -57,8 +57,8 @@ def write_load(path: str, rows: DataFrame, load_id: str) -> None:
 def read_loads(spark: SparkSession, path: str, schema: StructType, load_id: str | None = None) -> DataFrame:
     """The current rows of all loads, or of one.
 
-    The commit table has one short row per write, so the planner broadcasts it and scans
-    only the folders it names.
+    The commit table has one short row per write, so the planner can broadcast it instead of
+    shuffling the rows.  Replaced rows are still scanned.
     """
     stored = StructType([*schema.fields, StructField("load", StringType()), StructField("attempt", StringType())])
     current = current_loads(spark, path)
