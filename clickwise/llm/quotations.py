@@ -51,20 +51,21 @@ def link_replies(messages: DataFrame) -> DataFrame:
     )
     known = messages.filter("turn is not null").select("conv_id", "turn").distinct()
     places = known.join(parents, ["conv_id", "turn"], "left").select(
-        "conv_id", "turn", "parent_turn", F.coalesce("parent_turn", "turn").alias("root_turn"), F.expr("int(parent_turn is not null)").alias("depth")
+        "conv_id", "turn", "parent_turn", F.coalesce("parent_turn", "turn").alias("root_turn"), F.expr("int(parent_turn is not null)").alias("depth"), F.col("parent_turn").isNotNull().alias("open")
     )
-    step = 0
+    places.write.parquet(f"{folder}/step=0")
+    steps = [f"{folder}/step=0"]
     while True:
-        places.write.parquet(f"{folder}/step={step}")
-        places = spark.read.parquet(f"{folder}/step={step}")
-        if step and places.filter("moved").isEmpty():
+        # Only messages whose root is still open move on; the others stay in the step that settled them.
+        settled, moving = spark.read.parquet(*steps).filter("not open"), spark.read.parquet(steps[-1]).filter("open")
+        if moving.isEmpty():
             break
-        above = places.select("conv_id", F.col("turn").alias("root_turn"), F.col("root_turn").alias("further"), F.col("depth").alias("more"))
-        places = places.join(above, ["conv_id", "root_turn"]).select(
-            "conv_id", "turn", "parent_turn", F.col("further").alias("root_turn"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("more") > 0).alias("moved")
-        )
-        step += 1
+        above = settled.union(moving).select("conv_id", F.col("turn").alias("root_turn"), F.col("root_turn").alias("further"), F.col("depth").alias("more"), F.col("open").alias("still"))
+        steps.append(f"{folder}/step={len(steps)}")
+        moving.drop("open").join(above, ["conv_id", "root_turn"]).select(
+            "conv_id", "turn", "parent_turn", F.col("further").alias("root_turn"), (F.col("depth") + F.col("more")).alias("depth"), F.col("still").alias("open")
+        ).write.parquet(steps[-1])
     own = F.expr(r"array_join(filter(split(text, '\n'), line -> not line rlike '^[ \\t]*>'), '\n')")
-    return messages.withColumn("text", own).join(places.drop("moved"), ["conv_id", "turn"], "left").select(
+    return messages.withColumn("text", own).join(settled.drop("open"), ["conv_id", "turn"], "left").select(
         "conv_id", "turn", "role", "text", "parent_turn", "root_turn", "depth"
     )

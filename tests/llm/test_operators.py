@@ -252,3 +252,10 @@ def test_quotations_give_reply_order(spark):
 
 def test_tokenizer_folder_is_a_setting():
     assert default_tokenizer().startswith(os.environ["TOKENIZER_DIR"])
+
+
+def test_long_threads_lead_to_their_first_message(spark):
+    # Made-up messages: each quotes the one before it.
+    rows = [("c", n, "user", (f"> line {n - 1}\n" if n else "") + f"line {n}") for n in range(12)]
+    found = quotations.link_replies(spark.createDataFrame(rows, "conv_id string, turn int, role string, text string")).collect()
+    assert sorted((r.turn, r.root_turn, r.depth) for r in found) == [(n, 0, n) for n in range(12)]
