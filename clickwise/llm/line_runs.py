@@ -5,7 +5,8 @@ doubling: the rank of a run of 2n lines comes from the ranks of its two halves,
 still share their rank with another go on. Ranks are hashes, so suffixes with a common prefix meet in
 one group without a global sort; a group at the least length is an interval of the suffix array whose
 common prefix is at least that long. The first suffix of each group stays, and the lines under all
-others are deleted. As these cover every repeated run of that length, whole maximal runs go.
+others are deleted. As these cover every repeated run of that length, whole maximal runs go. A long line
+is a passage by itself: its later copies go by the ranks of single lines, whatever lines stand beside it.
 """
 
 from __future__ import annotations
@@ -19,17 +20,19 @@ from pyspark.sql import functions as F
 from clickwise.session import new_work_dir
 
 
-def delete_repeated_runs(docs: DataFrame, least: int = 2) -> DataFrame:
-    """Delete each run of at least `least` lines that occurs earlier, by doc_id and place in the text.
+def delete_repeated_runs(docs: DataFrame, least: int = 2, long: int = 50) -> DataFrame:
+    """Delete each run of at least `least` lines, or line of at least `long` words, that occurs earlier.
 
-    Returns doc_id, n_lines, n_deleted, n_runs (maximal deleted runs) and kept_text. Lines without a word
-    are not counted and stay. The first copy of every line stays. A null text stays null, with no lines.
+    Earlier is by doc_id and place in the text; white space separates words. Returns doc_id, n_lines,
+    n_deleted, n_runs (maximal deleted runs) and kept_text. Lines without a word are not counted and
+    stay. The first copy of every line stays. A null text stays null, with no lines.
     doc_id must be unique; other columns are ignored. Ranks are written to the shared work folder.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "line-runs")
     texts = docs.select("doc_id", "text")
     lines = texts.select("doc_id", F.posexplode(F.expr(r"filter(split(text, '\n'), line -> line rlike '[^ \\t-\\r]')")).alias("at", "line"))
-    ranked, length = lines.select("doc_id", "at", F.xxhash64("line").alias("rank")), 1
+    is_long = F.col("line").rlike(rf"^[ \t-\r]*+(?:[^ \t-\r]++[ \t-\r]++){{{long - 1}}}[^ \t-\r]")
+    ranked, length = lines.select("doc_id", "at", F.xxhash64("line").alias("rank"), is_long.alias("long")), 1
     while True:
         shared = ranked.groupBy("rank").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first")).filter("n > 1")
         ranked.join(shared.select("rank", "first"), "rank").write.parquet(f"{folder}/length={length}")
@@ -40,13 +43,18 @@ def delete_repeated_runs(docs: DataFrame, least: int = 2) -> DataFrame:
         ahead = ranked.select("doc_id", (F.col("at") - step).alias("at"), F.col("rank").alias("ahead"))
         ranked = ranked.join(ahead, ["doc_id", "at"]).select("doc_id", "at", F.xxhash64("rank", "ahead").alias("rank"))
         length += step
-    later = ranked.filter("first.doc_id <> doc_id or first.at <> at").groupBy("doc_id").agg(F.collect_list("at").alias("later"))
+
+    def later(groups: DataFrame, n: int) -> DataFrame:
+        return groups.filter("first.doc_id <> doc_id or first.at <> at").select("doc_id", F.expr(f"sequence(at, at + {n - 1})").alias("run"))
+
+    repeated = later(ranked, least).union(later(spark.read.parquet(f"{folder}/length=1").filter("long"), 1))
+    gone = repeated.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("run"))).alias("gone"))
 
     def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for text, later in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                gone = {at + k for at in later or () for k in range(least)}
+            for text, places in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+                gone = set(places or ())
                 kept, at = [], 0
                 for line in text.split("\n") if text is not None else ():
                     counted = bool(line.strip(" \t\n\v\f\r"))
@@ -60,6 +68,6 @@ def delete_repeated_runs(docs: DataFrame, least: int = 2) -> DataFrame:
                 [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], ["doc_id", "n_lines", "n_deleted", "n_runs", "kept_text"]
             )
 
-    return texts.join(later, "doc_id", "left").select("doc_id", "text", "later").mapInArrow(
+    return texts.join(gone, "doc_id", "left").select("doc_id", "text", "gone").mapInArrow(
         delete, "doc_id long, n_lines long, n_deleted long, n_runs long, kept_text string"
     )

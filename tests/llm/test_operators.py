@@ -135,7 +135,7 @@ def test_repeats_equal_brute_force(docs, empty, texts, monkeypatch, crowd):
 
 @pytest.mark.parametrize("least", [1, 2, 3])
 def test_line_runs_equal_brute_force(docs, empty, texts, least):
-    seen, expected = set(), {}
+    seen, long, expected = set(), set(), {}
     for i, text in sorted(texts.items()):
         lines = (text or "").split("\n")
         counted = [k for k, line in enumerate(lines) if WORD.search(line)]
@@ -145,11 +145,24 @@ def test_line_runs_equal_brute_force(docs, empty, texts, least):
             if run in seen:
                 gone |= set(counted[at : at + least])
             seen.add(run)
+        for k in counted:
+            if len(WORD.findall(lines[k])) >= 50:
+                gone |= {k} if lines[k] in long else set()
+                long.add(lines[k])
         expected[i] = None if text is None else "\n".join(x for k, x in enumerate(lines) if k not in gone)
     assert {i: r.kept_text for i, r in _by_id(line_runs.delete_repeated_runs(docs, least)).items()} == expected
     assert line_runs.delete_repeated_runs(empty).count() == 0
 
 
+def test_later_copies_of_a_long_line_go_alone(spark):
+    # Texts made up for the test.
+    long, short = " ".join(f"w{k}" for k in range(50)), " ".join(f"w{k}" for k in range(49))
+    rows = [(1, f"One.\n{long}\nTwo."), (2, long), (3, f"Three.\n{long}\nFour.\n{long}"), (4, short), (5, short)]
+    found = _by_id(line_runs.delete_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r.kept_text for i, r in found.items()} == {1: rows[0][1], 2: "", 3: "Three.\nFour.", 4: short, 5: short}
+    assert [(found[i].n_deleted, found[i].n_runs) for i in (1, 2, 3)] == [(0, 0), (1, 1), (2, 2)]
+
+
 def test_languages_and_spans(spark, docs, empty):
     english, german = "the cat and the dog went over there with them", "der Hund und die Katze gingen zusammen nach Hause"
     model = language.train(spark.createDataFrame([(english, "en"), (german, "de"), ("привет как дела", "ru"), (None, "fr"), ("x", None)], "text string, lang string"))
