@@ -263,6 +263,17 @@ def test_quotations_give_reply_order(spark):
     assert quotations.link_replies(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_quotations_of_repeated_lines_lead_to_who_wrote_them_all(spark):
+    # Messages made up for the test.
+    texts = [
+        "A\nB", "Yes.", "Yes.", "> Yes.\nWhy?", "No.", "A\nB\nC\nD", "> A\n> B\n> C\nRight.", "> B\n> C\nSo?", "A", "D",
+        "> A\n> D\nBoth.", "> A\nOne.", "> Yes.\nYes.", "> A\n> E\nHalf.", "> E\nNobody.",
+    ]
+    rows = [(1, n, "user", text) for n, text in enumerate(texts)]
+    found = quotations.link_replies(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert {r.turn: r.parent_turn for r in found.collect() if r.parent_turn is not None} == {3: 2, 6: 5, 7: 5, 10: 5, 11: 8, 12: 2, 13: 8}
+
+
 def test_tokenizer_folder_is_a_setting():
     assert default_tokenizer().startswith(os.environ["TOKENIZER_DIR"])
 
