@@ -22,9 +22,9 @@ BUCKETS = 1 << 16
 #: What a change of language costs, as a difference of log probabilities.
 SWITCH = 12.0
 #: First code points of the ranges told apart, and the script of each (0: none; the same number, the same script):
-#: Latin, Greek, Cyrillic, Armenian, Hebrew, Arabic, Indic scripts, Thai and Lao, Tibetan to Georgian, Hangul, Kana, Han.
-SCRIPT_STARTS = np.array([0, 0x41, 0x5B, 0x61, 0x7B, 0xAA, 0x370, 0x400, 0x530, 0x590, 0x600, 0x900, 0xE00, 0xF00, 0x1100, 0x1200, 0x1E00, 0x1F00, 0x2000, 0x3040, 0x3100, 0xAC00, 0xD7B0])
-SCRIPTS = np.array([0, 1, 0, 1, 0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 9, 1, 2, 0, 11, 12, 10, 12])
+#: Latin, Greek, Cyrillic, Armenian, Hebrew, Arabic, Indic scripts, Thai and Lao, Tibetan to Georgian, Hangul, Kana, Han. Signs such as emoji have none.
+SCRIPT_STARTS = np.array([0, 0x41, 0x5B, 0x61, 0x7B, 0xAA, 0x370, 0x400, 0x530, 0x590, 0x600, 0x900, 0xE00, 0xF00, 0x1100, 0x1200, 0x1E00, 0x1F00, 0x2000, 0x3040, 0x3100, 0xAC00, 0xD7B0, 0xF900, 0xFB00, 0x20000])
+SCRIPTS = np.array([0, 1, 0, 1, 0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 9, 1, 2, 0, 11, 12, 10, 0, 12, 0, 12])
 #: A language is a candidate in a script if it has this share of its words there.
 SCRIPT_SHARE = 0.001
 UNKNOWN = "und"
@@ -69,7 +69,8 @@ class Model:
         self.scores = (scores - scores.max(axis=1, keepdims=True, initial=-np.inf)).astype(np.float32)
         self.candidates = scripts >= SCRIPT_SHARE * np.maximum(scripts.sum(axis=0), 1)
         self.candidates[0] = True
-        self.candidates[~self.candidates.any(axis=1)] = True
+        self.foreign = ~self.candidates.any(axis=1)
+        self.candidates[self.foreign] = True
 
 
 def train(docs: DataFrame) -> Model:
@@ -137,9 +138,10 @@ def viterbi(scores: np.ndarray, first: np.ndarray, switch: float) -> np.ndarray:
 def identify(docs: DataFrame, model: Model, switch: float = SWITCH) -> DataFrame:
     """Label the spans of every whole text and name its main language.
 
-    Returns doc_id, lang_pred (the language of most of the text; `und` if the text is null or has no
-    letter, or the model no language), score (its share of the words' bytes, 0 to 1) and spans: start
-    and end in bytes of the UTF-8 text, and lang. Repeated rows each give a row; other columns are ignored.
+    Returns doc_id, lang_pred (the language of most of the text; `und` if the text is null, has no letter
+    or is mostly in scripts that no language of the model is written in, or the model has no language),
+    score (its share of the words' bytes, 0 to 1) and spans: start and end in bytes of the UTF-8 text,
+    and lang. Repeated rows each give a row; other columns are ignored.
     """
     schema = "doc_id long, lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())]))
@@ -153,6 +155,7 @@ def identify(docs: DataFrame, model: Model, switch: float = SWITCH) -> DataFrame
             for i in np.flatnonzero(~lettered & (np.diff(bounds) > 0)):
                 lettered[i] = any(map(str.isalpha, batch.column(1)[int(i)].as_py()))
             starts, ends, first = word_spans(raw, bounds)
+            doc = np.repeat(np.arange(batch.num_rows), np.diff(first))
             size = len(model.languages)
             if not size or not len(starts):
                 lettered[:] = False
@@ -164,9 +167,13 @@ def identify(docs: DataFrame, model: Model, switch: float = SWITCH) -> DataFrame
                 for k in range(size):
                     values = np.append(model.scores[triples, k], np.float32(0))
                     scores[:, k] = np.add.reduceat(values, edges)[::2]
-                scores[~model.candidates[_script(raw, starts, ends)]] -= 4 * switch
+                script = _script(raw, starts, ends)
+                scores[~model.candidates[script]] -= 4 * switch
                 states = viterbi(scores, first, switch)
-            doc = np.repeat(np.arange(batch.num_rows), np.diff(first))
+                if model.foreign[script].any():
+                    letters = np.append(0, np.cumsum((raw & 0xC0) != 0x80))
+                    letters = letters[ends] - letters[starts]
+                    lettered &= 2 * np.bincount(doc, letters * model.foreign[script], batch.num_rows) <= np.bincount(doc, letters, batch.num_rows)
             weight = np.bincount(doc * max(size, 1) + states, ends - starts, batch.num_rows * max(size, 1)).reshape(batch.num_rows, -1)
             top = np.where(lettered, weight.argmax(axis=1), size)
             share = np.where(lettered, weight.max(axis=1) / np.maximum(weight.sum(axis=1), 1), 0.0)

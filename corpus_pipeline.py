@@ -24,7 +24,10 @@ def _with_text(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language, and fill in the language where it is missing."""
+    """Drop documents without a language, and fill in the language where it is missing.
+
+    A text has none if it has no letters, or if most of it is in scripts that no labelled document uses.
+    """
     found = language.identify(docs, language.train(docs)).filter(F.col("lang_pred") != language.UNKNOWN)
     joined = docs.join(found.select("doc_id", "lang_pred"), "doc_id")
     return joined.select(*(F.coalesce("lang", "lang_pred").alias(c) if c == "lang" else c for c in docs.columns))

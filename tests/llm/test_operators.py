@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from clickwise.llm import bpe, hidden_markov, language, line_runs, near_duplicates, nearest, packing, quality, quotations, repeats
 from clickwise.llm.jobs import default_tokenizer
 
@@ -175,6 +176,16 @@ def test_languages_and_spans(spark, docs, empty):
     assert {r.lang_pred for r in language.identify(docs, language.train(empty)).collect()} == {"und"}
 
 
+def test_texts_in_scripts_of_no_known_language_go(spark):
+    # Texts made up for the test.
+    english, thai = "the cat and the dog went over there", "แมวและหมาไปที่นั่นด้วยกัน"
+    rows = [(1, english, "en"), (2, thai, None), (3, f"{english} {thai[:9]}", None), (4, f"the cat {thai}", None), (5, "hi 😀😀😀 😀😀😀", None), (6, english, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == dict.fromkeys([1, 3, 5, 6], "en")
+    labelled = docs.union(spark.createDataFrame([(7, thai, "th")], docs.schema))
+    assert _by_id(corpus_pipeline.identify_language(spark, labelled, ""))[2].lang == "th"
+
+
 def test_quality_measures_and_votes(docs, empty, texts):
     for i, r in _by_id(quality.judge_quality(docs)).items():
         text = texts[i] or ""
