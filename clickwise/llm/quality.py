@@ -129,7 +129,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "n_words < 50 or 100 * n_repeat_words > 50 * n_words as base_failed", *votes,
     )
-    quality = learn(voted.filter("not base_failed"))
+    quality = learn(voted)
     return voted.selectExpr(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         f"not base_failed and {quality} >= 0.5 as kept", f"{quality} as quality",

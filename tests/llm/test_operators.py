@@ -201,6 +201,14 @@ def test_quality_measures_and_votes(docs, empty, texts):
     assert quality.judge_quality(empty).count() == 0
 
 
+def test_rules_learn_from_documents_that_fail_the_base_rules(spark):
+    # Texts made up for the test: only the short ones have many symbols.
+    good = " ".join(f"word{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(60))
+    docs = lambda texts: spark.createDataFrame(list(enumerate([good] * 20 + texts)), "doc_id long, text string")
+    alone, beside = (_by_id(quality.judge_quality(docs(texts)))[0].quality for texts in ([], ["## $$ %% !!"] * 20))
+    assert beside != pytest.approx(alone)
+
+
 def test_votes_that_agree_mark_bad_documents():
     good, bad = dict.fromkeys(quality.RULES, 1), dict.fromkeys(quality.RULES, 1) | {"symbols": -1, "letters": -1, "marks": -1}
     accuracy, prior = quality.estimate([(good, 900), (bad, 100)])
