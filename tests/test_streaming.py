@@ -89,3 +89,13 @@ def test_stream_top_pages(spark, scratch):
     visitors = w.page_unique_visitors(_batch_views(spark, log_dir))
     want = visitors.selectExpr("window_start", "batch_ts", "topic", "1L", "page", "visits")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_running_maximum_goes_day_by_day(spark):
+    from clickwise.plans.streaming import greatest_before
+
+    hour = 3600 * 1000
+    rows = [(n, n * 7919 % 101) for n in range(-30, 90, 3)]
+    found = greatest_before(spark.createDataFrame(rows, "slice long, slice_max long"), hour)
+    assert {r.slice: r.before for r in found.collect()} == {n: max((m for k, m in rows if k < n), default=None) for n, _ in rows}
+    assert "hashpartitioning(day" in found._jdf.queryExecution().toString()
