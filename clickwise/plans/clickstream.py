@@ -87,10 +87,10 @@ def page_unique_visitors(spark: SparkSession, data_dir: str, length_ms: int = wi
     return windows.page_unique_visitors(views).select("window_start", "batch_ts", "topic", "page", "visits")
 
 
-def page_unique_visitors_approx(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
+def page_unique_visitors_approx(spark: SparkSession, data_dir: str, log_registers: int = 12) -> DataFrame:
     """Estimated distinct clients per (window, topic, page), bounded memory per group."""
     w = windows.sliding_window_events(clicks(spark, data_dir))
-    return windows.page_unique_visitors_approx(w, windows.window_batch_keys(w), rsd)
+    return windows.page_unique_visitors_approx(w, windows.window_batch_keys(w), log_registers)
 
 
 def stamp_batch_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:

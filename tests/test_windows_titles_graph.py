@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from clickwise.operators import graph as g, titles as t, windows as w
+from clickwise.plans import clickstream
 from clickwise.sources import lines
 
 
@@ -39,6 +40,16 @@ def test_approximate_uniques_are_close(spark):
         assert est[k] >= 1 and abs(est[k] - v) <= max(1, 0.05 * v)
 
 
+def test_approximate_uniques_job(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    exact = clickstream.page_unique_visitors(spark, data_dir).drop("batch_ts")
+    est = clickstream.page_unique_visitors_approx(spark, data_dir)
+    assert est.columns == ["window_start", "batch_ts", "topic", "page", "visits_est"]
+    pairs = exact.join(est, ["window_start", "topic", "page"])
+    assert pairs.count() == exact.count() == est.count()
+    assert pairs.where("abs(visits_est - visits) > greatest(1, 0.05 * visits)").isEmpty()
+
+
 def _lines(spark, values):
     return spark.createDataFrame([(v,) for v in values], "line string")
 
