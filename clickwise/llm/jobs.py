@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm import bpe, hidden_markov, language, line_runs, near_duplicates, nearest, packing, quality, repeats
+from clickwise.llm import bpe, hard_negatives, hidden_markov, language, line_runs, near_duplicates, nearest, packing, quality, repeats, resampling, secret_scan
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +72,28 @@ def encode_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | N
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return near_duplicates.near_duplicates(_documents(spark, data_dir), words=4)
+
+
+def resample_towards_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's importance for the texts of `benchmark`, and the twentieth that is drawn by it."""
+    target = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return resampling.resample(_documents(spark, data_dir), target).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every vector whose id is divisible by 100.
+
+    Labels stand for the ids' own classes except for every seventh id, which counts as the next of ten
+    labels, so that some labels disagree with the vectors.
+    """
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(vectors.select("vec_id", "embedding", label.alias("label")), F.col("vec_id") % 100 == 0)
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the secrets of every document are: counts and a digest of the known forms, and all spans as text."""
+    found, count = secret_scan.find_secrets(_documents(spark, data_dir)), secret_scan.count_of
+    known = secret_scan.listed(secret_scan.known_only(F.col("secrets")))
+    counts = [count(kind).alias(f"n_{kind}") for kind in secret_scan.KNOWN]
+    return found.select("doc_id", *counts, F.sha2(known, 256).alias("base_sha256"), secret_scan.listed(F.col("secrets")).alias("spans"))
