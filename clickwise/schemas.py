@@ -13,13 +13,6 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-# JSON fields are read as variants, so that their JSON types can be checked.
-URL_JSON = "url: struct<topic: variant, page: variant>"
-# A click message value: {"client_id", "timestamp", "url": {"topic", "page"}}.
-CLICK_JSON = f"client_id: variant, timestamp: variant, {URL_JSON}"
-# A page-summary record; visits is a number or numeric text.
-SUMMARY_JSON = f"timestamp: variant, {URL_JSON}, visits: variant"
-
 # The message log as a consumer sees it.
 MESSAGE_LOG = StructType([
     StructField("msg_partition", IntegerType()),

@@ -2,64 +2,62 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.functions.parsing import iso_seconds_to_epoch_ms
-from clickwise.schemas import CLICK_JSON
 
 CLICK_COLUMNS = ["msg_partition", "msg_offset", "client_id", "ts_ms", "topic", "page"]
 QUARANTINE_COLUMNS = ["msg_partition", "msg_offset", "arrival_ts", "value", "reject_reason"]
 
 
 def decode_click_messages(log: DataFrame) -> DataFrame:
-    """Decode each message value against the declared click schema.
+    """Decode each message value into a typed click, or the reason why it is none.
 
     Works on batch and streaming frames alike.  A message is accepted when its value is
     a JSON object with string ``client_id``, ``url.topic`` and ``url.page`` and a
     ``timestamp`` of the form ``Y-M-DTh:m:s`` naming a real UTC time.  Text is kept
     exactly as sent; repeated deliveries stay separate clicks.
     """
-    decoded = log.select("msg_partition", "msg_offset", "arrival_ts", "value",
-                         parse_object(F.col("value"), CLICK_JSON))
-    decoded = decoded.select("msg_partition", "msg_offset", "arrival_ts", "value", json_text("client_id").alias("client_id"),
-                             json_text("timestamp").alias("timestamp"),
-                             F.struct(json_text("url.topic").alias("topic"), json_text("url.page").alias("page")).alias("url"))
-    ts_ms = iso_seconds_to_epoch_ms(F.col("timestamp"))
-    reason = (
-        F.when(F.col("value").isNull(), F.lit("null value"))
-        .when(F.col("client_id").isNull(), F.lit("no client_id"))
-        .when(F.col("url.topic").isNull(), F.lit("no topic"))
-        .when(F.col("url.page").isNull(), F.lit("no page"))
-        .when(F.col("timestamp").isNull(), F.lit("no timestamp"))
-        .when(ts_ms.isNull(), F.lit("bad timestamp"))
-    )
-    return decoded.select(
-        "msg_partition", "msg_offset", "arrival_ts", "value", "client_id",
-        ts_ms.alias("ts_ms"),
-        F.col("url.topic").alias("topic"),
-        F.col("url.page").alias("page"),
-        reason.alias("reject_reason"),
-    )
-
-
-def parse_object(value: Column, schema: str) -> Column:
-    """Parse a value that is one JSON object, and nothing else, into top-level columns.
-
-    The value is read as the only element of an array, which leaves no room for text or a second
-    object after it. A filter on fields of a projected ``from_json`` would be pushed below the
-    projection and parse again for each field; the output of a generator cannot be inlined that way.
-    Any other value yields one row of nulls.
+    parsed = log.select("msg_partition", "msg_offset", "arrival_ts", "value", one_json_value("value").alias("json"))
+    return parsed.select("msg_partition", "msg_offset", "arrival_ts", "value", *click_fields("json"))
+
+
+def click_fields(json: str) -> list[Column]:
+    """client_id, ts_ms, topic, page and reject_reason of a parsed click; the first rule that fails gives the reason."""
+    client_id, topic, page = (json_text(json, field) for field in ("client_id", "url.topic", "url.page"))
+    ts_ms = iso_seconds_to_epoch_ms(json_text(json, "timestamp"))
+    reason = first_failure(json, client_id=client_id.isNotNull(), url=topic.isNotNull() & page.isNotNull(), timestamp=ts_ms.isNotNull())
+    columns = {"client_id": client_id, "ts_ms": ts_ms, "topic": topic, "page": page, "reject_reason": reason}
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def one_json_value(text: str) -> Column:
+    """The value of a text column that is exactly one JSON value, as a variant; null for any other text.
+
+    The text is read as the first element of an array whose second element is a hash of the text.  If
+    the text closes that array early or holds more than one value, the hash isn't found in its place.
+    Objects that name a field twice are not read.  The value comes out of a generator, because a
+    filter on the fields of a projected one would be pushed down and parse again for each field.
     """
-    strict = {"allowSingleQuotes": "false"}
-    read = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<struct<{schema}>>", strict)
-    whole = value.rlike(r"^\s*\{") & value.rlike(r"\}\s*\z")
-    return F.inline(F.transform(F.array(read), lambda found: F.when((F.size(found) == 1) & whole, found[0])))
+    marked = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+    whole = f"if(try_variant_get(v, '$[1]', 'bigint') = xxhash64({text}), variant_get(v, '$[0]'), null)"
+    return F.explode(F.expr(f"transform(array({marked}), v -> {whole})"))
+
+
+def json_text(json: str, field: str) -> Column:
+    """A field of a variant as text if it is a JSON string, else null."""
+    found = f"variant_get({json}, '$.{field}')"
+    return F.expr(f"if(schema_of_variant({found}) = 'STRING', variant_get({json}, '$.{field}', 'string'), null)")
 
 
-def json_text(field: str) -> Column:
-    """A JSON field as text if it is a string, else null."""
-    return F.when(F.schema_of_variant(F.col(field)) == "STRING", F.col(field).cast("string"))
+def first_failure(json: str, **rules: Column) -> Column:
+    """The name of the first rule that a parsed record breaks: ``not_object``, then the given ones; null if it keeps all."""
+    failures = [F.when(~F.coalesce(F.expr(f"schema_of_variant({json}) like 'OBJECT%'"), F.lit(False)), F.lit("not_object"))]
+    failures += [F.when(~kept, F.lit(name)) for name, kept in rules.items()]
+    return F.when(~reduce(Column.__and__, rules.values()), F.coalesce(*failures))
 
 
 def click_events(log: DataFrame) -> DataFrame:

@@ -25,8 +25,8 @@ def decode_catalog_lines(lines: DataFrame, truncate_at_comma: bool = False) -> D
     raw_title = F.substring_index(rest, ",", 1) if truncate_at_comma else rest
     item_id = strict_int(F.get(parts, 0))
     reason = (
-        F.when(F.size(parts) < 3, F.lit("too few fields"))
-        .when(item_id.isNull(), F.lit("bad item id"))
+        F.when(F.size(parts) < 3, F.lit("too_few_fields"))
+        .when(item_id.isNull(), F.lit("not_integer"))
     )
     return lines.select(
         "line",
@@ -71,8 +71,8 @@ def decode_rating_lines(lines: DataFrame) -> DataFrame:
     user_id = strict_int(F.get(parts, 1))
     rating = strict_int(F.get(parts, 2))
     reason = (
-        F.when(F.size(parts) < 3, F.lit("too few fields"))
-        .when(item_id.isNull() | user_id.isNull() | rating.isNull(), F.lit("not an integer"))
+        F.when(F.size(parts) < 3, F.lit("too_few_fields"))
+        .when(item_id.isNull() | user_id.isNull() | rating.isNull(), F.lit("not_integer"))
     )
     return lines.select(
         "line",
@@ -99,8 +99,8 @@ def decode_scoring_lines(lines: DataFrame, user_first: bool = True) -> DataFrame
     second = strict_int(F.get(parts, 1))
     user_id, item_id = (first, second) if user_first else (second, first)
     reason = (
-        F.when(F.size(parts) < 2, F.lit("too few fields"))
-        .when(first.isNull() | second.isNull(), F.lit("not an integer"))
+        F.when(F.size(parts) < 2, F.lit("too_few_fields"))
+        .when(first.isNull() | second.isNull(), F.lit("not_integer"))
     )
     return lines.select("line", user_id.alias("user_id"), item_id.alias("item_id"),
                         reason.alias("reject_reason"))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.functions.parsing import iso_seconds_to_epoch_ms, strict_long
-from clickwise.schemas import SUMMARY_JSON
-from clickwise.sources.clicks import json_text, parse_object
+from clickwise.sources.clicks import first_failure, json_text, one_json_value
 
 SUMMARY_COLUMNS = ["feed_file", "record_no", "batch_ts", "topic", "page", "visits"]
 QUARANTINE_COLUMNS = ["feed_file", "record_no", "value", "reject_reason"]
@@ -20,27 +19,14 @@ def decode_summary_records(feed: DataFrame) -> DataFrame:
     fits in 64 bits; ``7.0``, words, empty text, null or a missing field reject the
     record.  Negative counts are accepted.
     """
-    decoded = feed.select("feed_file", "record_no", "value", parse_object(F.col("value"), SUMMARY_JSON))
-    count = F.when(F.schema_of_variant("visits").isin("STRING", "BIGINT"), F.col("visits").cast("string"))
-    decoded = decoded.select("feed_file", "record_no", "value", json_text("timestamp").alias("timestamp"), count.alias("visits"),
-                             F.struct(json_text("url.topic").alias("topic"), json_text("url.page").alias("page")).alias("url"))
-    batch_ts = iso_seconds_to_epoch_ms(F.col("timestamp"))
-    visits = strict_long(F.col("visits"))
-    reason = (
-        F.when(F.col("value").isNull(), F.lit("null value"))
-        .when(F.col("url.topic").isNull(), F.lit("no topic"))
-        .when(F.col("url.page").isNull(), F.lit("no page"))
-        .when(batch_ts.isNull(), F.lit("bad timestamp"))
-        .when(visits.isNull(), F.lit("bad visits"))
-    )
-    return decoded.select(
-        "feed_file", "record_no", "value",
-        batch_ts.alias("batch_ts"),
-        F.col("url.topic").alias("topic"),
-        F.col("url.page").alias("page"),
-        visits.alias("visits"),
-        reason.alias("reject_reason"),
-    )
+    parsed = feed.select("feed_file", "record_no", "value", one_json_value("value").alias("json"))
+    topic, page = json_text("json", "url.topic"), json_text("json", "url.page")
+    batch_ts = iso_seconds_to_epoch_ms(json_text("json", "timestamp"))
+    counted = F.expr("schema_of_variant(variant_get(json, '$.visits')) in ('STRING', 'BIGINT')")
+    visits = strict_long(F.when(counted, F.expr("variant_get(json, '$.visits', 'string')")))
+    reason = first_failure("json", url=topic.isNotNull() & page.isNotNull(), timestamp=batch_ts.isNotNull(), visits=visits.isNotNull())
+    return parsed.select("feed_file", "record_no", "value", batch_ts.alias("batch_ts"), topic.alias("topic"), page.alias("page"),
+                         visits.alias("visits"), reason.alias("reject_reason"))
 
 
 def page_summary_records(feed: DataFrame) -> DataFrame:

@@ -27,6 +27,18 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return df
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered text files as rows (line), the form in which title, rating and pair files are parsed."""
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of what a folder holds; none if there is no such folder."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [found.getPath().getName() for found in fs.listStatus(folder)] if fs.exists(folder) else []
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that Spark writes to."""
     jvm = spark.sparkContext._jvm
