@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from clickwise.operators import ranking, store as store_ops, windows
 from clickwise.operators.loads import new_attempt
 from clickwise.operators.store import ClickStore
+from clickwise.schemas import CLICKS
 from clickwise.session import new_work_dir
-from clickwise.sources import clicks as click_src, summaries as summary_src
+from clickwise.sources import clicks as click_src, summaries as summary_src, view_files
 from clickwise.sources.quarantine import read_accepted, write_with_quarantine
-from clickwise.sources.tables import read_for_parsing, read_table
+from clickwise.sources.tables import names_in, read_for_parsing, read_table
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +149,18 @@ def recommend_pages(spark: SparkSession, data_dir: str, n: int = 10, horizon: in
                                    st.client_visits(), n, horizon, client_id, topic)
 
 
+def topic_share_per_client(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
+    """How each client's recent views spread over topics."""
+    st = windowed_store(spark, data_dir)
+    return ranking.topic_share_per_client(st.client_visits(), st.batches(), horizon)
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str, n: int = 10, horizon: int = 3) -> DataFrame:
+    """How often clients opened a recommended page in the batch after it was recommended."""
+    st = windowed_store(spark, data_dir)
+    return ranking.recommendation_backtest(st.client_visits(), st.page_summaries(), st.batches(), n, horizon)
+
+
 # --- the file loaders --------------------------------------------------------------------
 
 def load_click_events_to_store(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -165,6 +178,41 @@ def load_click_events_to_store(spark: SparkSession, data_dir: str, root: str | N
     return st.client_visits()
 
 
+def load_clicks_by_day(store: ClickStore, log: DataFrame, before: str | None = None) -> None:
+    """Load the clicks of a message log into the counters, one load for each UTC day of arrival.
+
+    The load id is the day, so loading a day again replaces its counters, or changes nothing once they
+    have been merged.  The log is decoded once; each day's load reads only its own folder.
+    """
+    spark, path = store.spark, f"{store.root}/_ingest/days/attempt={new_attempt()}"
+    decoded = click_src.decode_click_messages(log).where(F.col("reject_reason").isNull())
+    day = F.date_format("arrival_ts", "yyyy-MM-dd")
+    decoded = decoded if before is None else decoded.where(day < before)
+    decoded.select(*click_src.CLICK_COLUMNS, F.concat(F.lit("day "), day).alias("arrival")).write.partitionBy("arrival").parquet(path)
+    for name in sorted(n for n in names_in(spark, path) if n.startswith("arrival=")):
+        clicks_of_day = spark.read.schema(CLICKS).parquet(f"{path}/{name}")
+        store.write_load("client_visits", store_ops.visit_counts_per_event_time(clicks_of_day), name.removeprefix("arrival=day "))
+
+
+def load_view_files(store: ClickStore, files: DataFrame, load_id: str) -> DataFrame:
+    """Count delivered view files (file_id, path, content) into the per-client counters; return the counters.
+
+    Files and elements that can't be read are set aside with their file and position.  The load
+    can be repeated: its counters are replaced and nothing is counted twice.
+    """
+    out = f"{store.root}/_ingest/view_files/load={load_id}/attempt={new_attempt()}"
+    write_with_quarantine(view_files.decode_view_files(files), out, view_files.VIEW_COLUMNS, view_files.QUARANTINE_COLUMNS)
+    views = read_accepted(store.spark, out, view_files.VIEW_COLUMNS)
+    store.write_load("client_visits", store_ops.visit_counts_per_event_time(views), load_id)
+    return store.client_visits()
+
+
+def load_view_files_to_store(spark: SparkSession, data_dir: str, root: str | None = None, load_id: str | None = None) -> DataFrame:
+    """Load the delivered page-view files into the per-client counters."""
+    store = ClickStore(spark, root or new_work_dir(spark, "store"))
+    return load_view_files(store, read_for_parsing(spark, data_dir, "view_files"), load_id or _load_id("view files", data_dir))
+
+
 def load_page_summaries_to_store(spark: SparkSession, data_dir: str, root: str | None = None,
                                  load_id: str | None = None) -> DataFrame:
     """Load summary records into page_summaries, then register their batch times."""

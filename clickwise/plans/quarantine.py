@@ -1,7 +1,9 @@
-"""Per-source counts of records read, accepted and rejected by the ingest rules."""
+"""Per-source counts of records read, accepted and rejected by the ingest rules, and of the reasons."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,19 @@ def source_counts(name: str, decoded: DataFrame) -> DataFrame:
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per raw source: total, accepted and rejected records."""
     parts = [source_counts(name, decode(read_for_parsing(spark, data_dir, name))) for name, decode in DECODERS.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
+
+
+def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(source, reason, records): how many records of each source were set aside for which reason.
+
+    Each record has the first reason that applies.  Messages of the development topic are judged like
+    those of the live one.
+    """
+    messages = lambda log: clicks.decode_click_messages(log.selectExpr("0 as msg_partition", "message_id as msg_offset", "arrival_ts", "value"))
+    parts = [
+        decode(read_for_parsing(spark, data_dir, name)).where("reject_reason is not null").groupBy(F.col("reject_reason").alias("reason"))
+        .agg(F.count("*").alias("records")).select(F.lit(name).alias("source"), "reason", "records")
+        for name, decode in (DECODERS | {"dev_messages": messages}).items()
+    ]
+    return reduce(DataFrame.unionByName, parts)

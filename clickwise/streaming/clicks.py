@@ -73,16 +73,46 @@ def windowed_unique_visitors(views: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("visits"), F.min("min_ts").alias("min_ts"))
 
 
+def client_sessions(log: DataFrame, lateness: str = DEFAULT_LATENESS, gap_minutes: int = 30) -> DataFrame:
+    """Each client's visits to the site: runs of clicks with at most ``gap_minutes`` between one and the next.
+
+    A session stays open until the watermark is past its end, so a late click can still join two runs.  Its
+    pages are kept as 128-bit hashes, which bounds the state by the distinct pages seen.
+    """
+    ev = event_time_clicks(log, lateness)
+    # A gap of exactly gap_minutes still belongs to the session; event times have no microseconds.
+    session = F.session_window("event_time", f"{gap_minutes} minutes 500 microseconds")
+    page = F.unhex(F.md5(F.to_json(F.struct("topic", "page"))))
+    return ev.groupBy("client_id", session.alias("session")).agg(
+        F.min("ts_ms").alias("session_start"), F.max("ts_ms").alias("session_end"), F.count("*").alias("clicks"),
+        F.size(F.collect_set(page)).cast("bigint").alias("pages")).drop("session")
+
+
 def _window_start(c: str = "window") -> F.Column:
     return F.unix_millis(F.col(f"{c}.start"))
 
 
 # --- sinks and runs --------------------------------------------------------------------------------
 
+#: Keeps the state of open windows on the executors' disks and only a cache of it in memory.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def _start(writer, trigger_seconds: int | None) -> StreamingQuery:
-    if trigger_seconds:
-        return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
-    return writer.trigger(availableNow=True).start()
+    """Start a query.  It copies the session's settings as it starts, so they are changed for that moment only."""
+    conf = SparkSession.active().conf
+    before = {key: conf.get(key, None) for key in STATE_ON_DISK}
+    for key, value in STATE_ON_DISK.items():
+        conf.set(key, value)
+    try:
+        trigger = {"processingTime": f"{trigger_seconds} seconds"} if trigger_seconds else {"availableNow": True}
+        return writer.trigger(**trigger).start()
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
 
 
 def run(query: StreamingQuery, trigger_seconds: int | None) -> StreamingQuery:
@@ -139,6 +169,14 @@ def write_unique_visitors_stream(log: DataFrame, out_dir: str, checkpoint: str,
     return run(_start(writer, trigger_seconds), trigger_seconds)
 
 
+def write_sessions_stream(log: DataFrame, out_dir: str, checkpoint: str, lateness: str = DEFAULT_LATENESS,
+                          gap_minutes: int = 30, trigger_seconds: int | None = None) -> StreamingQuery:
+    """Each client's sessions, appended once no further click can join them."""
+    writer = (client_sessions(log, lateness, gap_minutes).writeStream.format("parquet").option("path", out_dir)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    return run(_start(writer, trigger_seconds), trigger_seconds)
+
+
 def _with_batch_ts(rows: DataFrame, folder: str) -> DataFrame:
     """Rows of closed windows with their window's batch_ts, the least ``min_ts`` over its groups.
 

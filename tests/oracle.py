@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["view_messages", "summary_feed", "catalog_lines", "canonical_lines", "rating_lines", "scoring_lines",
-          "movies", "people", "acts_in", "directed", "rated"]
+          "view_files", "movies", "people", "acts_in", "directed", "rated"]
 SQL_DIR = Path(__file__).resolve().parent.parent / "clickwise" / "plans" / "sql"
 
 

@@ -99,3 +99,17 @@ def test_running_maximum_goes_day_by_day(spark):
     found = greatest_before(spark.createDataFrame(rows, "slice long, slice_max long"), hour)
     assert {r.slice: r.before for r in found.collect()} == {n: max((m for k, m in rows if k < n), default=None) for n, _ in rows}
     assert "hashpartitioning(day" in found._jdf.queryExecution().toString()
+
+
+def test_sessions_join_over_late_clicks(spark, scratch):
+    """Gaps of exactly 30 minutes belong to a session; a late click closes a longer gap between two runs."""
+    log_dir = os.path.join(scratch, "log")
+    minutes = [("a", [0, 30, 60]), ("a", [120, 121]), ("b", [10, 10, 41]), ("a", [90]), ("c", [5]), ("z", [9 * 1440])]
+    for number, (client, at) in enumerate(minutes):
+        rows = [(0, 10 * number + i, dt.datetime(2026, 3, 2), None, _message(client, 60 * m, page=f"P{m % 2}")) for i, m in enumerate(at)]
+        spark.createDataFrame(rows, MESSAGE_LOG).coalesce(1).write.mode("append").parquet(log_dir)
+    got = sp.client_sessions(spark, log_dir, out_dir=os.path.join(scratch, "out"), max_files_per_trigger=1)
+    start = int(dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    got = {(r.client_id, (r.session_start - start) / 60000, (r.session_end - start) / 60000, r.clicks, r.pages) for r in got.collect()}
+    assert got == {("a", 0, 121, 6, 2), ("b", 10, 10, 2, 1), ("b", 41, 41, 1, 1), ("c", 5, 5, 1, 1)}
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("HDFSBackedStateStoreProvider")
