@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwise.functions.sampling import unit_hash
+from clickwise.operators.factors import best_items
 
 SPLIT_SEED = 42
 
@@ -45,14 +46,24 @@ def rmse(pairs: DataFrame) -> DataFrame:
     return pairs.agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
+def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
+    """Each row with a reproducible draw ``_u`` of its own in [0, 1), equal rows included.
+
+    Equal rows are counted, which combines them before the shuffle, and told apart by a running number.
+    """
+    columns = rows.columns
+    counted = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    numbered = counted.select(*columns, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"))
+    return numbered.select(*columns, unit_hash(seed, *(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns), F.col("_copy")).alias("_u"))
+
+
 def user_rating_sample(rows: DataFrame, fraction: float = 0.1, cap: int = 10, seed: int = 7) -> DataFrame:
     """Keep each rating with probability ``fraction`` (reproducibly), at most ``cap`` per user.
 
-    The cap is a filtered ``row_number`` ordered by the same hash, so each task keeps at
+    The cap is a filtered ``row_number`` ordered by the same draw, so each task keeps at
     most ``cap`` rows per user before the shuffle, even for the heaviest users.
     """
-    u = unit_hash(seed, F.col("user_id"), F.col("item_id"))
-    kept = rows.withColumn("_u", u).where(F.col("_u") < fraction)
+    kept = _with_draws(rows.select("user_id", "item_id", "title", "rating"), seed).where(F.col("_u") < fraction)
     w = Window.partitionBy("user_id").orderBy("_u", "item_id", "rating", "title")
     return kept.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= cap).select(
         "user_id", "item_id", "title", "rating")
@@ -63,8 +74,7 @@ def sample_predictions(predictions: DataFrame, titles: DataFrame, fraction: floa
 
     ``titles`` must hold one title per item; predictions of items without one drop.
     """
-    u = unit_hash(seed, F.col("user_id"), F.col("item_id"))
-    kept = predictions.where(u < fraction)
+    kept = _with_draws(predictions.select("user_id", "item_id", "rating"), seed).where(F.col("_u") < fraction)
     return kept.join(titles.select("item_id", "title"), "item_id").select(
         "user_id", "title", F.col("rating").cast("double").alias("rating"))
 
@@ -104,15 +114,14 @@ def als_predict_pairs(model: ALSModel, pairs: DataFrame) -> DataFrame:
     return scored.select("user_id", "item_id", F.col("prediction").cast("double").alias("prediction"))
 
 
-def als_recommend_items(model: ALSModel, titles: DataFrame, n: int = 10) -> DataFrame:
-    """Each trained user's n best-scoring items: (user_id, rank, item_id, title, score).
+def als_recommend_items(model: ALSModel, titles: DataFrame, n: int = 10, user_ids: list[int] | None = None) -> DataFrame:
+    """Each trained user's n best-scoring items: (user_id, rank, item_id, title, score), ties by item_id.
 
-    Uses Spark's blocked top-k over factor blocks; ranks are renumbered by score, then
-    item id, inside each user's short list.
+    With ``user_ids`` only these users are scored.  ``titles`` must hold one title per item.
     """
-    recs = model.recommendForAllUsers(n).select("user_id", F.explode("recommendations").alias("r"))
-    flat = recs.select("user_id", F.col("r.item_id").alias("item_id"), F.col("r.rating").cast("double").alias("score"))
-    w = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
-    ranked = flat.withColumn("rank", F.row_number().over(w).cast("bigint"))
-    return ranked.join(titles.select("item_id", "title"), "item_id", "left").select(
-        "user_id", "rank", "item_id", "title", "score")
+    users = model.userFactors if user_ids is None else model.userFactors.where(F.col("id").isin(user_ids))
+    return with_titles(best_items(users, model.itemFactors, n), titles)
+
+
+def with_titles(ranked: DataFrame, titles: DataFrame) -> DataFrame:
+    return ranked.join(titles.select("item_id", "title"), "item_id", "left").select("user_id", "rank", "item_id", "title", "score")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickwise.operators import export, recommender as rec, titles as title_ops
+from clickwise.operators import export, factors, recommender as rec, titles as title_ops
 from clickwise.plans import titles as title_plans
 from clickwise.session import new_work_dir
 from clickwise.sources import lines
@@ -44,14 +46,18 @@ def aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return title_plans.resolve_title_aliases(spark, data_dir)
 
 
-def attach_titles(spark: SparkSession, data_dir: str, on_unknown: str = "drop",
-                  out_dir: str | None = None) -> DataFrame:
-    """Ratings with their items' titles; unknown items are dropped and reported."""
+def attach_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings with their items' titles; an item without a title fails the job."""
+    titled = title_ops.attach_titles(ratings(spark, data_dir), aliases(spark, data_dir))
+    return titled.select("user_id", "item_id", "rating", "title")
+
+
+def attach_known_titles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ratings with their items' titles; unknown items are dropped and reported under ``unknown_items``."""
     out = out_dir or new_work_dir(spark, "titled")
     rows, al = ratings(spark, data_dir), aliases(spark, data_dir)
-    if on_unknown == "drop":
-        title_ops.unknown_items(rows, al).write.parquet(f"{out}/unknown_items")
-    return title_ops.attach_titles(rows, al, on_unknown).select("user_id", "item_id", "rating", "title")
+    title_ops.unknown_items(rows, al).write.parquet(f"{out}/unknown_items")
+    return title_ops.attach_titles(rows, al, "drop").select("user_id", "item_id", "rating", "title")
 
 
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = rec.SPLIT_SEED,
@@ -76,7 +82,7 @@ def mean_rating_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_rating_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1, cap: int = 10) -> DataFrame:
     """About one in ten of each user's titled ratings, at most ten per user."""
-    return rec.user_rating_sample(attach_titles(spark, data_dir), fraction, cap)
+    return rec.user_rating_sample(attach_known_titles(spark, data_dir), fraction, cap)
 
 
 def user_rating_sample_report(spark: SparkSession, data_dir: str, user_id: int | None = None,
@@ -107,10 +113,11 @@ def als_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.factor_table(train_model(spark, data_dir))
 
 
-def als_recommend_items(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Each trained user's ten best items with titles."""
+def als_recommend_items(spark: SparkSession, data_dir: str, n: int = 10, user_id: int | None = None) -> DataFrame:
+    """The ten best items with titles of each trained user, or of one."""
     model = train_model(spark, data_dir)
-    return rec.als_recommend_items(model, title_ops.one_title_per_item(aliases(spark, data_dir)), n)
+    titles = title_ops.one_title_per_item(aliases(spark, data_dir))
+    return rec.als_recommend_items(model, titles, n, None if user_id is None else [user_id])
 
 
 def als_predict_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +125,70 @@ def als_predict_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.als_predict_pairs(train_model(spark, data_dir), scoring_pairs(spark, data_dir))
 
 
+def recommend_for_new_users(model: ALSModel, new_ratings: DataFrame, titles: DataFrame, n: int = 10,
+                            reg_param: float = 0.01, user_ids: list[int] | None = None) -> DataFrame:
+    """The n best items for users who joined after the model was trained: (user_id, rank, item_id, title, score).
+
+    Their vectors follow from their own ratings and the saved item vectors; the model isn't changed.  Items
+    they have rated are left out.  ``titles`` must hold one title per item.
+    """
+    if user_ids is not None:
+        new_ratings = new_ratings.where(F.col("user_id").isin(user_ids))
+    users = factors.new_user_vectors(new_ratings, model.itemFactors, reg_param)
+    return rec.with_titles(factors.best_items(users, model.itemFactors, n, new_ratings), titles)
+
+
+def evaluate_recommendations(spark: SparkSession, data_dir: str, n: int = 10, min_rating: float = 4.0,
+                             out_dir: str | None = None) -> DataFrame:
+    """How well each user's n recommended items match the held-out items they rated highly.
+
+    Items of the user's training ratings aren't recommended.  The means over all users are written
+    to ``means`` in the output folder.
+    """
+    out = out_dir or new_work_dir(spark, "evaluate_ranking")
+    split = rec.train_test_split(ingest_ratings(spark, data_dir, f"{out}/ratings"))
+    train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
+    model = rec.fit_als(train)
+    model.write().save(f"{out}/model")
+    relevant = test.where(F.col("rating") >= min_rating).select("user_id", "item_id")
+    trained = model.userFactors.join(relevant.select(F.col("user_id").alias("id")), "id", "left_semi")
+    relevant = relevant.join(trained.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    recommended = factors.best_items(trained, model.itemFactors, n, train.select("user_id", "item_id"))
+    factors.ranking_metrics(recommended, relevant, n).write.parquet(f"{out}/users")
+    found = spark.read.parquet(f"{out}/users")
+    found.agg(F.count("*").alias("users"), *(F.avg(c).alias(c) for c in ("precision", "recall", "ndcg"))).write.parquet(f"{out}/means")
+    return found
+
+
+def tune_recommender(spark: SparkSession, data_dir: str, ranks: tuple[int, ...] = (10, 20),
+                     reg_params: tuple[float, ...] = (0.01, 0.05, 0.1), out_dir: str | None = None) -> DataFrame:
+    """(rank, reg_param, n, rmse, chosen): the error of each setting on held-out training ratings.
+
+    Training ratings are split once more; each setting learns from one part and is judged on the other.  The
+    setting with the least error is fitted again on all training ratings and saved to ``model`` in the
+    output folder, with its error on the test ratings, which play no part in the choice, beside it in ``test``.
+    """
+    out = out_dir or new_work_dir(spark, "tune")
+    split = rec.train_test_split(ingest_ratings(spark, data_dir, f"{out}/ratings"))
+    train, test = (split.where(F.col("split") == part).drop("split") for part in ("train", "test"))
+    rec.train_test_split(train, seed=rec.SPLIT_SEED + 1).write.partitionBy("split").parquet(f"{out}/inner")
+    inner = spark.read.parquet(f"{out}/inner")
+    fit, valid = (inner.where(F.col("split") == part).drop("split") for part in ("train", "test"))
+
+    def error(model: ALSModel, rows: DataFrame):
+        return rec.rmse(model.transform(rows)).first()
+
+    found = []
+    for rank, reg_param in product(ranks, reg_params):
+        result = error(rec.fit_als(fit, rank=rank, reg_param=reg_param), valid)
+        found.append((rank, reg_param, result["n"], result["rmse"]))
+    best = min(found, key=lambda f: float("inf") if f[3] is None else f[3])
+    model = rec.fit_als(train, rank=best[0], reg_param=best[1])
+    model.write().save(f"{out}/model")
+    rec.rmse(model.transform(test)).write.parquet(f"{out}/test")
+    return spark.createDataFrame([(*f, f is best) for f in found], "rank int, reg_param double, n bigint, rmse double, chosen boolean")
+
+
 def train_and_evaluate_recommender(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest, split, train, score the test rows and report (n, rmse)."""
     out = out_dir or new_work_dir(spark, "evaluate")
@@ -148,9 +219,7 @@ def recommend_for_user_report(spark: SparkSession, data_dir: str, user_id: int |
                               out_dir: str | None = None) -> DataFrame:
     """Per-user text report of the ten recommended titles with scores."""
     out = out_dir or new_work_dir(spark, "recommend_report")
-    recs = als_recommend_items(spark, data_dir)
-    if user_id is not None:
-        recs = recs.where(F.col("user_id") == user_id)
+    recs = als_recommend_items(spark, data_dir, user_id=user_id)
     rows = recs.where(F.col("title").isNotNull()).select(
         "user_id", "rank", export.report_line(F.col("title"), F.col("score")).alias("line"))
     rows.write.parquet(f"{out}/lines")

@@ -1,9 +1,12 @@
 """Split, baseline, error metric and ALS properties on small generated ratings."""
 
 import numpy as np
+import pytest
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
-from clickwise.operators import recommender as rec
+from clickwise.operators import factors, recommender as rec, titles
+from clickwise.plans import recommender as plans
 
 
 def test_rmse_example(spark):
@@ -88,3 +91,74 @@ def test_user_sample_cap_and_share(spark):
     n = sample.count()
     expected, sd = 0.1 * 9000, (9000 * 0.1 * 0.9) ** 0.5
     assert abs(n - expected) < 4 * sd
+
+
+def test_equal_ratings_are_drawn_one_by_one(spark):
+    """Thirty equal ratings of a user must not be kept or dropped as one."""
+    rows = [(u, 7, 4.0, "t") for u in range(300) for _ in range(30)]
+    df = spark.createDataFrame(rows, "user_id int, item_id int, rating double, title string")
+    kept = rec.user_rating_sample(df).groupBy("user_id").count().collect()
+    assert max(r["count"] for r in kept) <= 10 and len(kept) > 250
+    assert abs(sum(r["count"] for r in kept) - 900) < 4 * 810**0.5
+    titles = spark.createDataFrame([(7, "t")], "item_id int, title string")
+    sampled = rec.sample_predictions(df.select("user_id", "item_id", "rating"), titles, 0.1)
+    assert abs(sampled.count() - 900) < 4 * 810**0.5 and sampled.select("user_id").distinct().count() > 250
+
+
+def _vectors(spark, vectors):
+    return spark.createDataFrame([(i, [float(x) for x in v]) for i, v in vectors.items()], "id int, features array<float>")
+
+
+def test_best_items_settle_ties_and_leave_out_known_ones(spark, monkeypatch):
+    monkeypatch.setattr(factors, "ITEM_BLOCK", 7)
+    rng = np.random.default_rng(2)
+    users = {u: rng.integers(-2, 3, 3) for u in range(40)}
+    items = {i: rng.integers(-2, 3, 3) for i in range(60, 0, -2)}  # small whole numbers, so many scores are equal
+    known = [(u, i) for u in users for i in range(70) if rng.random() < 0.2] + [(3, i) for i in items] + [(999, 2)]
+    seen = spark.createDataFrame(known, "user_id int, item_id int")
+    for n, out in ((5, None), (5, seen), (100, seen)):
+        left_out = set(known) if out else set()
+        want = {(u, rank, i, float(users[u] @ items[i])) for u in users for rank, i in
+                enumerate(sorted((i for i in items if (u, i) not in left_out), key=lambda i: (-(users[u] @ items[i]), i))[:n], 1)}
+        assert set(map(tuple, factors.best_items(_vectors(spark, users), _vectors(spark, items), n, out).collect())) == want
+
+
+def test_new_users_get_the_least_squares_vector(spark):
+    rng = np.random.default_rng(9)
+    items = {i: rng.normal(size=4).astype(np.float32) for i in range(30)}
+    ratings = [(u, int(i), float(rng.integers(1, 6))) for u in range(12) for i in rng.integers(0, 40, 3 * u)] + [(77, 35, 4.0)]
+    table = spark.createDataFrame(ratings, "user_id int, item_id int, rating double")
+    got = {r.id: np.array(r.features) for r in factors.new_user_vectors(table, _vectors(spark, items), 0.05).collect()}
+    for u in range(1, 12):
+        own = [(items[i].astype(float), r) for user, i, r in ratings if user == u and i in items]
+        v, r = np.array([x for x, _ in own]), np.array([y for _, y in own])
+        rows = np.vstack([v, np.sqrt(0.05 * len(v)) * np.eye(4)])  # the penalty as four more rows
+        want = np.linalg.lstsq(rows, np.concatenate([r, np.zeros(4)]), rcond=None)[0]
+        assert np.allclose(got[u], want)
+    assert 77 not in got and 0 not in got
+
+
+def test_ranking_metrics_by_hand(spark):
+    top = spark.createDataFrame([(1, 10, 1), (1, 11, 2), (1, 12, 3), (2, 10, 1), (2, 11, 2)], "user_id int, item_id int, rank long")
+    relevant = spark.createDataFrame([(1, 10), (1, 12), (1, 12), (1, 50), (2, 99), (3, 10)], "user_id int, item_id int")
+    got = {r.user_id: tuple(r)[1:] for r in factors.ranking_metrics(top, relevant, n=3).collect()}
+    best = 1 + 1 / np.log2(3) + 0.5
+    assert got[1][:2] == (3, 2) and np.allclose(got[1][2:], (2 / 3, 2 / 3, 1.5 / best))
+    assert got[2] == got[3] == (1, 0, 0.0, 0.0, 0.0)
+
+
+def test_tuning_chooses_one_setting_and_saves_it(spark, data_root, scratch):
+    data_dir, out = str(data_root / "sf0.001"), f"{scratch}/tuned"
+    rows = plans.tune_recommender(spark, data_dir, (2, 5), (0.1, 1.0), out).collect()
+    assert len(rows) == 4 and len({r.n for r in rows}) == 1
+    assert [r.rmse for r in rows if r.chosen] == [min(r.rmse for r in rows)]
+    model, chosen = ALSModel.load(f"{out}/model"), next(r for r in rows if r.chosen)
+    assert model.rank == chosen["rank"] and spark.read.parquet(f"{out}/test").first().n > 0
+
+
+def test_unknown_items_fail_by_default(spark):
+    ratings = spark.createDataFrame([(1, 5, 3.0), (1, 6, 4.0)], "user_id int, item_id int, rating double")
+    aliases = spark.createDataFrame([(5, "a")], "item_id int, title string")
+    with pytest.raises(Exception, match="unknown item id 6"):
+        titles.attach_titles(ratings, aliases).collect()
+    assert titles.attach_titles(ratings, aliases, "drop").count() == 1
