@@ -6,7 +6,7 @@ when exactly one canonical row shares both, and keeps its own title otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwise.functions.titles import title_key
@@ -52,10 +52,6 @@ def alias_match_summary(catalog: DataFrame, index: DataFrame) -> DataFrame:
     return every.join(counts, "outcome", "left").select("outcome", F.coalesce("items", F.lit(0)).cast("bigint").alias("items"))
 
 
-class UnknownItemError(ValueError):
-    """A rating refers to an item without an alias."""
-
-
 def attach_titles(rows: DataFrame, aliases: DataFrame, on_unknown: str = "fail") -> DataFrame:
     """Each row with the title of its item (one output row per matching alias row).
 
@@ -83,3 +79,32 @@ def unknown_items(rows: DataFrame, aliases: DataFrame) -> DataFrame:
 def one_title_per_item(aliases: DataFrame) -> DataFrame:
     """(item_id, title) with a single title per item: the least when there are several."""
     return aliases.groupBy("item_id").agg(F.min("title").alias("title"))
+
+
+def title_parts(key: Column) -> Column:
+    """The distinct runs of three characters of a match key; a shorter key is its own only part, an empty one has none."""
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.length(key) - 2, F.lit(1))), lambda at: F.substring(key, at, F.lit(3)))
+    return F.when(F.length(key) > 0, F.array_distinct(runs)).otherwise(F.array().cast("array<string>"))
+
+
+def suggest_title_matches(items: DataFrame, canonical: DataFrame, n: int = 3) -> DataFrame:
+    """For each item (item_id, year, title, title_key) the n canonical titles that are most alike, for a person to confirm.
+
+    Returns item_id, year, title, rank, canonical_title, canonical_year and similarity, the share of common
+    parts (see ``title_parts``).  Ties go by nearer year, then title and year.  Keys are compared once each,
+    by the parts they share, and only the best keys of an item meet its years and spellings.
+    """
+    items = items.select("item_id", "year", "title", "title_key").distinct()
+    canonical = canonical.select(F.col("title").alias("canonical_title"), F.col("year").alias("canonical_year"), F.col("title_key").alias("other_key")).distinct()
+    parts = lambda rows, key: rows.select(key).distinct().withColumn("parts", title_parts(F.col(key)))
+    side = lambda rows, key: parts(rows, key).select(key, F.size("parts").alias(f"{key}_n"), F.explode("parts").alias("part"))
+    shared = side(items, "title_key").join(side(canonical, "other_key"), "part")
+    shared = shared.groupBy("title_key", "other_key", "title_key_n", "other_key_n").agg(F.count("*").alias("common"))
+    alike = shared.select("title_key", "other_key", (F.col("common") / (F.col("title_key_n") + F.col("other_key_n") - F.col("common"))).alias("similarity"))
+    best = F.rank().over(Window.partitionBy("title_key").orderBy(F.desc("similarity")))
+    alike = alike.withColumn("_best", best).where(F.col("_best") <= n)
+    found = items.join(alike, "title_key").join(canonical, "other_key")
+    order = Window.partitionBy("item_id", "year", "title").orderBy(
+        F.desc("similarity"), F.abs(F.col("year").cast("long") - F.col("canonical_year")), "canonical_title", "canonical_year")
+    return found.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= n).select(
+        "item_id", "year", "title", "rank", "canonical_title", "canonical_year", "similarity")

@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.operators import ranking, store as store_ops, windows
+from clickwise.operators import ranking, store as store_ops, visits, windows
 from clickwise.operators.loads import new_attempt
 from clickwise.operators.store import ClickStore
 from clickwise.schemas import CLICKS
@@ -60,6 +60,11 @@ def duplicate_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.where(F.col("copies") >= 2)
 
 
+def next_pages(spark: SparkSession, data_dir: str, gap_ms: int = visits.GAP_MS) -> DataFrame:
+    """Where clients go after each page, and how often they leave."""
+    return visits.next_pages(clicks(spark, data_dir), gap_ms)
+
+
 # --- windows -------------------------------------------------------------------------
 
 def sliding_window_events(spark: SparkSession, data_dir: str, length_ms: int = windows.WINDOW_MS,

@@ -55,36 +55,54 @@ def director_repeat_fans(spark: SparkSession, data_dir: str, director: str | Non
     return g.director_repeat_fans(d, _r_edges(spark, data_dir), min_stars)
 
 
+def _costars(spark: SparkSession, data_dir: str, a_edges: DataFrame, actor: str | None, threshold: int = 3) -> DataFrame:
+    """Frequent co-stars of all actors, or of those with a name; these are found from their own movies alone."""
+    if actor is None:
+        return g.frequent_costars(a_edges, threshold)
+    chosen = _t(spark, data_dir, "people").where(F.col("name") == actor).select(F.col("person_id").alias("actor_id"))
+    return g.frequent_costars(a_edges, threshold, chosen)
+
+
 def frequent_costars(spark: SparkSession, data_dir: str, actor: str | None = None, threshold: int = 3) -> DataFrame:
     """Ordered actor pairs sharing more than ``threshold`` movies."""
-    pairs = g.frequent_costars(_a_edges(spark, data_dir), threshold)
-    return _by_name(spark, data_dir, pairs, "actor_id", actor)
+    return _costars(spark, data_dir, _a_edges(spark, data_dir), actor, threshold)
 
 
 def costar_rated_movies(spark: SparkSession, data_dir: str, actor: str | None = None) -> DataFrame:
     """Co-stars' highly rated movies that the actor is not in."""
     a = _a_edges(spark, data_dir)
-    costars = _by_name(spark, data_dir, g.frequent_costars(a), "actor_id", actor)
-    return g.costar_rated_movies(costars, a, _r_edges(spark, data_dir))
+    return g.costar_rated_movies(_costars(spark, data_dir, a, actor), a, _r_edges(spark, data_dir))
 
 
 def costar_audience(spark: SparkSession, data_dir: str, actor: str | None = None) -> DataFrame:
     """Users who rate the actor's co-stars' movies highly but never rated the actor's."""
     a, r = _a_edges(spark, data_dir), _r_edges(spark, data_dir)
-    costars = _by_name(spark, data_dir, g.frequent_costars(a), "actor_id", actor)
-    return g.costar_audience(g.costar_rated_movies(costars, a, r), a, r)
+    return g.costar_audience(g.costar_rated_movies(_costars(spark, data_dir, a, actor), a, r), a, r)
 
 
 def movies_without_actor(spark: SparkSession, data_dir: str, actor_a: str | None = None,
                          actor_b: str | None = None) -> DataFrame:
     """For frequent co-star pairs (A, B): movies B is in and A is not."""
     a = _a_edges(spark, data_dir)
-    pairs = _by_name(spark, data_dir, g.frequent_costars(a), "actor_id", actor_a)
+    pairs = _costars(spark, data_dir, a, actor_a)
     pairs = _by_name(spark, data_dir, pairs.withColumnRenamed("costar_id", "b"), "b", actor_b).withColumnRenamed(
         "b", "costar_id")
     return g.movies_without_actor(pairs, a)
 
 
+def actor_distance(spark: SparkSession, data_dir: str, actor: str | None = None) -> DataFrame:
+    """How many shared movies lie between an actor, by default the most active one, and every other."""
+    a, people = _a_edges(spark, data_dir), _t(spark, data_dir, "people")
+    name = g.most_active_actor(people, a) if actor is None else actor
+    starts = g.people_with_label(people, "Actor", "actor_id").where(F.col("name") == name)
+    return g.actor_distance(a, starts, new_work_dir(spark, "actor_distance"))
+
+
+def also_liked_movies(spark: SparkSession, data_dir: str, n: int = 10, min_stars: float = 4.0) -> DataFrame:
+    """For every movie the ``n`` others most liked by the same users."""
+    return g.also_liked_movies(_r_edges(spark, data_dir), n, min_stars)
+
+
 def rated_movie_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct titles of rated movies."""
     return g.rated_movie_titles(_t(spark, data_dir, "movies"), _t(spark, data_dir, "rated"))

@@ -67,3 +67,10 @@ def build_title_aliases(spark: SparkSession, data_dir: str, out_dir: str | None
     aliases = title_ops.resolve_title_aliases(items, title_ops.canonical_title_index(canonical(spark, data_dir)))
     aliases.write.parquet(f"{out}/aliases")
     return spark.read.parquet(f"{out}/aliases")
+
+
+def suggest_title_matches(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The canonical titles most like each catalog item that has no single canonical title."""
+    others, index = canonical(spark, data_dir), title_ops.canonical_title_index(canonical(spark, data_dir))
+    matched = index.where("n = 1").select("year", "title_key")
+    return title_ops.suggest_title_matches(catalog(spark, data_dir).join(matched, ["year", "title_key"], "left_anti"), others, n)

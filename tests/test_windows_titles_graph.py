@@ -1,9 +1,11 @@
 """Small hand-made cases for windows, title aliases and graph patterns."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from clickwise.operators import graph as g, titles as t, windows as w
-from clickwise.plans import clickstream
+from clickwise.plans import clickstream, graph as graph_jobs
 from clickwise.sources import lines
 
 
@@ -126,3 +128,44 @@ def test_rated_edges_by_title(spark):
                                  "user_id int, title string, stars double")
     edges = sorted(tuple(x) for x in g.rated_edges_by_title(rows, movies).collect())
     assert edges == [(7, 1, 4.5), (7, 2, 4.5), (9, 3, 2.0), (9, 3, 2.0)]
+
+
+def test_actor_distance_equals_brute_force(spark, scratch):
+    rng = random.Random(4)
+    edges = {(rng.randrange(60), 100 + rng.randrange(45)) for _ in range(95)}
+    movies_of = lambda actor: {m for a, m in edges if a == actor}
+    starts = {3, 7}
+    want, frontier = dict.fromkeys(starts, 0), starts
+    while frontier:
+        met = {a for a in range(60) for b in frontier if movies_of(a) & movies_of(b)} - set(want)
+        want |= dict.fromkeys(met, max(want.values()) + 1)
+        frontier = met
+    table = spark.createDataFrame([*edges, *edges], "actor_id long, movie_id long")
+    first = spark.createDataFrame([(s,) for s in starts], "actor_id long")
+    got = g.actor_distance(table, first, f"{scratch}/distance").collect()
+    assert len(got) == len(want) and {r.actor_id: r.distance for r in got} == want and max(want.values()) > 2
+    assert g.actor_distance(table, first.limit(0), f"{scratch}/none").count() == 0
+
+
+def test_costars_of_one_actor_equal_the_whole(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    whole = graph_jobs.frequent_costars(spark, data_dir)
+    names = spark.read.parquet(f"{data_dir}/people.parquet").selectExpr("person_id as actor_id", "name")
+    name = whole.join(names, "actor_id").first()["name"]
+    want = whole.join(names.where(F.col("name") == name), "actor_id", "left_semi").collect()
+    assert sorted(want) == sorted(graph_jobs.frequent_costars(spark, data_dir, name).collect())
+
+
+def test_title_suggestions_equal_brute_force(spark):
+    catalog = [(1, 1999, "The Matrx"), (1, 0, "The Matrx"), (2, 2004, "Up"), (3, 1990, "!!"), (4, 1950, "Hamlet, Prince"), (5, 2001, "Zzyzx Qq")]
+    canonical = [("The Matrix", 1999), ("The Matrix", 2003), ("Matrix Thee", 1999), ("Up", 2009), ("Hamlet", 1948), ("Hamlet", 1990), ("Prince", 1950), ("The Mat", 1980)] * 2
+    key = lambda title: "".join(c for c in title.lower() if c.isalnum())
+    parts = lambda title: {key(title)[i : i + 3] for i in range(max(len(key(title)) - 2, 1))} - {""}
+    want = set()
+    for item, year, title in catalog:
+        alike = [(len(parts(title) & parts(t)) / len(parts(title) | parts(t)), t, y) for t, y in set(canonical) if parts(title) & parts(t)]
+        alike.sort(key=lambda c: (-c[0], abs(year - c[2]), c[1], c[2]))
+        want |= {(item, year, title, rank, t, y, s) for rank, (s, t, y) in enumerate(alike[:3], 1)}
+    items = spark.createDataFrame([(*c, key(c[2])) for c in catalog], "item_id int, year int, title string, title_key string")
+    others = spark.createDataFrame([(*c, key(c[0])) for c in canonical], "title string, year int, title_key string")
+    assert set(map(tuple, t.suggest_title_matches(items, others).collect())) == want
