@@ -6,20 +6,19 @@ Bands of four such values bring similar documents together; every link is then c
 sets. Equal sets are one class from the start, so copies never meet pair by pair.
 
 A large group of copies that differ a little fills the same bands. There, each document is first
-compared with one centre, the member with the fewest shingles of its own. Only pairs that this leaves
-open are compared as well, once each: two documents linked with one centre are in one group already, and
-two whose similarities to the centre differ by more than a link allows, or whose shingles shared with
-anyone are too few, cannot be linked.
+compared with one centre, the member with the fewest shingles of its own. Two documents linked with one
+centre are in one group already. What else could be linked shows in how the members differ from the
+centre: sets that are linked differ by little, so most of what tells each from the centre must be
+common to both. Such pairs are found through the rarest of these differences and only they are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwise.llm.arrays import lower, mixed, prefix_sums, slices, span_hashes, text_bytes, word_spans
@@ -58,7 +57,7 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 
 def _sketch(docs: DataFrame, words: int) -> DataFrame:
-    """Per document its set (packed), the set's size and identity, and its bands."""
+    """Per document its set's size, identity and bands."""
     multipliers = _multipliers(2 * BANDS)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,14 +86,23 @@ def _sketch(docs: DataFrame, words: int) -> DataFrame:
                     pa.array(identity[0].view(np.int64)),
                     pa.array(identity[1].view(np.int64)),
                     pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * BANDS, bands.view(np.int64).ravel()),
-                    pa.array(map(_pack, sets), pa.binary()),
                 ],
-                ["doc_id", "size", "set_a", "set_b", "bands", "shingles"],
+                ["doc_id", "size", "set_a", "set_b", "bands"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(
-        sketch, "doc_id long, size long, set_a long, set_b long, bands array<long>, shingles binary"
-    )
+    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, size long, set_a long, set_b long, bands array<long>")
+
+
+def _sets(docs: DataFrame, words: int) -> DataFrame:
+    """Rows (id, size, shingles): the packed set of each document."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1):
+            sets = shingle_sets(batch.column(1), words)
+            columns = [batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(map(_pack, sets), pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "size", "shingles"])
+
+    return docs.select("doc_id", "text").mapInArrow(pack, "id long, size long, shingles binary")
 
 
 def _own_shingles(sets: DataFrame) -> DataFrame:
@@ -118,22 +126,56 @@ def _own_shingles(sets: DataFrame) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) with the similarity of their full sets, and whether it links them."""
+    """The pairs (a, b) with their sets' sizes, whether these link them, and the shingles that only one of them has."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            common, union = np.zeros(batch.num_rows, np.int64), np.ones(batch.num_rows, np.int64)
-            for i, (x, y) in enumerate(zip(batch.column(2), batch.column(3), strict=True)):
+            linked, apart = np.zeros(batch.num_rows, bool), []
+            for i, (x, y) in enumerate(zip(batch.column(4), batch.column(5), strict=True)):
                 both = np.sort(np.concatenate([_unpack(x.as_buffer()), _unpack(y.as_buffer())]))
-                common[i] = np.count_nonzero(both[1:] == both[:-1])
-                union[i] = len(both) - common[i]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array(common / union), pa.array(100 * common >= percent * union)], ["a", "b", "similarity", "linked"]
-            )
+                again = np.flatnonzero(both[1:] == both[:-1])
+                linked[i] = 100 * len(again) >= percent * (len(both) - len(again))
+                apart.append(np.delete(both, np.concatenate([again, again + 1])).view(np.int64))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(linked), pa.array(apart, pa.list_(pa.int64()))], ["a", "b", "size_a", "size_b", "linked", "apart"])
+
+    side = lambda name: sets.select(F.col("id").alias(name), F.col("size").alias(f"size_{name}"), F.col("shingles").alias(f"set_{name}"))
+    joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "size_a", "size_b", "set_a", "set_b")
+    return joined.mapInArrow(compare, "a long, b long, size_a long, size_b long, linked boolean, apart array<long>")
 
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
-    joined = pairs.join(side("a"), "a").join(side("b"), "b")
-    return joined.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long, similarity double, linked boolean")
+
+def _still_possible(stars: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of members of one centre that could be linked though not both are linked with the centre.
+
+    Let D(x) be what tells x from the centre c. Sets x and y differ by |D(x)| + |D(y)| - 2 * common, and linked
+    ones by at most r * (|x| + |y|) with r = (1 - s) / (1 + s) for the least similarity s. That gives the least
+    number of common differences that a pair needs, and a lower one for each member alone, given that one
+    of the two isn't linked with c. Two sets that have so many in common share one among their rarest,
+    and from its place on each has enough left. No link is lost.
+    """
+    s, col = percent / 100, F.col
+    r = (1 - s) / (1 + s)
+    crowd = stars.groupBy("b").agg(F.count("*").alias("n"), F.min("linked").alias("all_linked")).filter("n > 1 and not all_linked")
+    members = stars.join(crowd.select("b"), "b").withColumn("d", F.size("apart"))
+    rows = members.select("b", "a", F.explode("apart").alias("shingle"))
+    # What only one member differs by can't be common; such differences come first in its order.
+    common = rows.groupBy("b", "shingle").agg(F.count("*").alias("n")).filter("n > 1")
+    rows = rows.join(common, ["b", "shingle"])
+    from_last = F.row_number().over(Window.partitionBy("b", "a").orderBy(F.desc("n"), F.desc("shingle")))
+    rows = rows.select("b", "shingle", "a", from_last.alias("left")).join(members.select("b", "a", "size_a", "size_b", "linked", "d"), ["b", "a"])
+    with_open = (col("d") + r * (col("size_b") - col("size_a"))) / 2
+    with_linked = col("d") - (1 - s) / s * col("size_a")
+    enough = lambda needed: col("left") >= F.greatest(needed, F.lit(1)) - 1e-6
+    x = rows.filter(~col("linked") & enough(F.least(with_open, with_linked))).alias("x")
+    y = rows.filter(enough(with_open)).alias("y")
+    needed = (col("x.d") + col("y.d") - r * (col("x.size_a") + col("y.size_a"))) / 2 - 1e-6
+    pairs = x.join(
+        y,
+        (col("x.b") == col("y.b"))
+        & (col("x.shingle") == col("y.shingle"))
+        & ((col("x.a") < col("y.a")) | col("y.linked"))
+        & (F.least("x.left", "y.left") >= needed),
+    )
+    return pairs.select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct()
 
 
 def components(links: DataFrame, folder: str) -> DataFrame:
@@ -178,8 +220,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     met = filled.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
     filled.join(met, "band").write.parquet(f"{folder}/bands")
     filled = spark.read.parquet(f"{folder}/bands")
-    sets = sketches.select(F.col("doc_id").alias("id"), "size", "shingles").join(filled.select("id").distinct(), "id")
-    sets.write.parquet(f"{folder}/sets")
+    # Only documents that meet another are hashed once more; storing the sets of all would take more room than the texts.
+    met = docs.join(filled.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    _sets(met, words).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
     shared = sets.select("id", "size").join(_own_shingles(sets), "id", "left")
@@ -187,31 +230,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     members = filled.join(shared.filter(F.col("shared") * 100 >= F.col("size") * percent), "id")
     centre = F.min(F.struct((1 - F.col("shared") / F.col("size")).alias("own"), "id", "size", "shared")).alias("centre")
     members = members.join(members.groupBy("band").agg(centre), "band")
-    members.write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members")
-
-    def possible(size: Column, most: Column, size_2: Column, most_2: Column) -> Column:
-        """Whether sets of these sizes and with so many shared shingles could be linked."""
-        common = F.least(most, most_2)
-        return common * 100 >= (size + size_2 - common) * percent
-
-    col = F.col
-    stars = members.filter("id != centre.id").select(col("id").alias("a"), col("centre.id").alias("b")).distinct()
+    stars = members.filter("id != centre.id").select(F.col("id").alias("a"), F.col("centre.id").alias("b")).distinct()
     _compared(stars, sets, percent).write.parquet(f"{folder}/stars")
     stars = spark.read.parquet(f"{folder}/stars")
-    near = members.select("band", "bands", "id", "size", "shared", col("centre.id").alias("centre"))
-    near = near.join(stars.select(col("a").alias("id"), col("b").alias("centre"), "similarity", "linked"), ["id", "centre"])
-    x, y = near.filter("not linked").alias("x"), near.alias("y")
-    rest = x.join(
-        y,
-        (col("x.band") == col("y.band"))
-        & ((col("x.id") < col("y.id")) | col("y.linked"))
-        & (F.abs(col("x.similarity") - col("y.similarity")) <= 1.000001 - percent / 100)
-        & possible(col("x.size"), col("x.shared"), col("y.size"), col("y.shared"))
-        & F.expr("element_at(array_intersect(x.bands, y.bands), 1) = x.band"),
-    )
-    rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-    links = reduce(DataFrame.union, [found.filter("linked").select("a", "b") for found in (stars, _compared(rest, sets, percent))])
+    rest = _compared(_still_possible(stars, percent), sets, percent)
+    links = stars.filter("linked").select("a", "b").union(rest.filter("linked").select("a", "b"))
     groups = components(links, folder)
 
     classes = classes.select(*same, "id").join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
