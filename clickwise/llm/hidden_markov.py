@@ -36,7 +36,7 @@ END = 0
 
 _BLOCK = (
     "block long, docs array<long>, held_out array<boolean>, sizes array<long>, codes binary, "
-    "words array<long>, shapes array<int>, counts array<long>"
+    "words array<long>, counts array<long>"
 )
 
 
@@ -49,6 +49,11 @@ class Parameters:
     emit: np.ndarray
 
 
+def _code_type(words: int) -> type:
+    """The smallest type that numbers the distinct words of a block."""
+    return np.uint16 if words <= 1 << 16 else np.int32
+
+
 def _coded(docs: DataFrame) -> DataFrame:
     """Blocks of coded texts (doc_id, text, held_out) with each distinct word's count in training."""
 
@@ -56,24 +61,24 @@ def _coded(docs: DataFrame) -> DataFrame:
         block = TaskContext.get().partitionId() << 32
         for batch in slices(batches, 1, BLOCK_BYTES):
             docs, held = batch.column(0), np.asarray(batch.column(2).to_pylist(), bool)
-            tokens, shapes, sizes = [], [], []
+            tokens, sizes = [], []
             for part in slices(iter([batch]), 1):
                 raw, bounds = text_bytes(part.column(1))
                 starts, ends, first = word_spans(raw, bounds)
                 small = lower(raw)
                 after_each = first[1:]
-                tokens.append(np.insert(span_hashes(prefix_sums(small), starts, ends), after_each, END))
-                last = small[ends - 1].astype(np.int32) * 31 + small[np.maximum(ends - 2, starts)]
-                shapes.append(np.insert(last % SHAPES, after_each, 0))
+                last = small[ends - 1].astype(np.uint64) * np.uint64(31) + small[np.maximum(ends - 2, starts)]
+                hashes = span_hashes(prefix_sums(small), starts, ends) // np.uint64(SHAPES) * np.uint64(SHAPES)
+                tokens.append(np.insert(hashes + last % np.uint64(SHAPES), after_each, END))
                 sizes.append(np.diff(first) + 1)
-            tokens, shapes, sizes = np.concatenate(tokens), np.concatenate(shapes), np.concatenate(sizes)
-            words, where, codes = np.unique(tokens, return_index=True, return_inverse=True)
+            tokens, sizes = np.concatenate(tokens), np.concatenate(sizes)
+            words, codes = np.unique(tokens, return_inverse=True)
             counts = np.bincount(codes[np.repeat(~held, sizes)], minlength=len(words))
             one = lambda values: pa.array([values])
             yield pa.RecordBatch.from_arrays(
                 [
                     one(block), pa.array([docs.to_pylist()], pa.list_(pa.int64())), one(held), one(sizes),
-                    one(codes.astype(np.int32).tobytes()), one(words.view(np.int64)), one(shapes[where].astype(np.int32)), one(counts),
+                    one(codes.astype(_code_type(len(words))).tobytes()), one(words.view(np.int64)), one(counts),
                 ],
                 [f.split()[0] for f in _BLOCK.split(", ")],
             )
@@ -82,10 +87,10 @@ def _coded(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", "held_out").mapInArrow(code, _BLOCK)
 
 
-def _classes(words: np.ndarray, shapes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+def _classes(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """The class of each word; `frequent` are the sorted frequent words."""
     at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-    return np.where(frequent[at] == words, at, len(frequent) + shapes)
+    return np.where(frequent[at] == words, at, len(frequent) + (words % np.uint64(SHAPES)).astype(np.int64))
 
 
 def _forward(p: Parameters, classes: np.ndarray, first: np.ndarray, keep: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -145,11 +150,11 @@ def _train(blocks: DataFrame, frequent: np.ndarray, totals: np.ndarray, states:
             total = np.zeros(states + states * states + states * size)
             for batch in batches:
                 for row in range(batch.num_rows):
-                    held, sizes, codes, words, shapes = (batch.column(k)[row] for k in range(5))
+                    held, sizes, codes, words = (batch.column(k)[row] for k in range(4))
                     sizes = np.asarray(sizes.values)
                     take = np.repeat(~np.asarray(held.values.to_numpy(False), bool), sizes)
-                    kinds = _classes(np.asarray(words.values).view(np.uint64), np.asarray(shapes.values), frequent)
-                    classes = kinds[np.frombuffer(codes.as_buffer(), np.int32)]
+                    kinds = _classes(np.asarray(words.values).view(np.uint64), frequent)
+                    classes = kinds[np.frombuffer(codes.as_buffer(), _code_type(len(words.values)))]
                     place = np.arange(len(classes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                     first = np.append(np.flatnonzero((place % STRETCH == 0)[take]), take.sum())
                     if len(first) > 1:
@@ -157,7 +162,7 @@ def _train(blocks: DataFrame, frequent: np.ndarray, totals: np.ndarray, states:
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["at", "n"])
 
         summed = (
-            blocks.select("held_out", "sizes", "codes", "words", "shapes")
+            blocks.select("held_out", "sizes", "codes", "words")
             .mapInArrow(count, "at long, n double")
             .groupBy("at")
             .agg(F.sum("n").alias("n"))
@@ -182,10 +187,11 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = STATES, turns:
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "hidden-markov")
     _coded(docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))).write.parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
-    uses = blocks.select("block", F.expr("inline(arrays_zip(words, shapes, counts))"))
-    counted = uses.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("n"), F.min("shapes").alias("shape")).filter("n > 0")
+    # Only words of the training texts are counted, and a word's last bits are its shape.
+    uses = blocks.select(F.expr("inline(arrays_zip(words, counts))")).filter("counts > 0")
+    counted = uses.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("n"))
     counted.write.parquet(f"{folder}/counts")
-    counted = spark.read.parquet(f"{folder}/counts")
+    counted = spark.read.parquet(f"{folder}/counts").withColumn("shape", F.col("word").bitwiseAND(SHAPES - 1))
 
     top = counted.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n").collect()
     frequent = np.sort(np.array([r.word for r in top] or [END], np.int64).view(np.uint64))
@@ -209,15 +215,15 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = STATES, turns:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                docs, held, sizes, codes, words, shapes, known = (batch.column(k)[row] for k in range(7))
+                docs, held, sizes, codes, words, known = (batch.column(k)[row] for k in range(6))
                 words = np.asarray(words.values).view(np.uint64)
                 count = np.zeros(len(words))
                 if known.is_valid:
                     seen = known.values
-                    count[np.searchsorted(words, np.asarray(seen.field("word")).view(np.uint64))] = np.asarray(seen.field("n"))
-                kinds = _classes(words, np.asarray(shapes.values), frequent)
+                    count[np.asarray(seen.field("at"))] = np.asarray(seen.field("n"))
+                kinds = _classes(words, frequent)
                 within = np.where(kinds < len(frequent), 1.0, (count + 1) / (tokens[kinds] + types[kinds] + 1))
-                codes, sizes = np.frombuffer(codes.as_buffer(), np.int32), np.asarray(sizes.values)
+                codes, sizes = np.frombuffer(codes.as_buffer(), _code_type(len(words))), np.asarray(sizes.values)
                 first = np.append(0, np.cumsum(sizes))
                 scale = _forward(exact, kinds[codes], first, False)[1]
                 total = lambda values, first=first: np.add.reduceat(values, first[:-1])
@@ -231,10 +237,10 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = STATES, turns:
                     [f.split()[0] for f in schema.split(", ")],
                 )
 
-    known = uses.select("block", F.col("words").alias("word")).join(counted.select("word", "n"), "word")
-    known = known.groupBy("block").agg(F.collect_list(F.struct("word", "n")).alias("known"))
+    known = blocks.select("block", F.posexplode("words").alias("at", "word")).join(counted.select("word", "n"), "word")
+    known = known.groupBy("block").agg(F.collect_list(F.struct("at", "n")).alias("known"))
     return (
         blocks.join(known, "block", "left")
-        .select("docs", "held_out", "sizes", "codes", "words", "shapes", "known")
+        .select("docs", "held_out", "sizes", "codes", "words", "known")
         .mapInArrow(score, schema)
     )
