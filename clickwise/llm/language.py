@@ -14,8 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickwise.llm.arrays import in_step, lower, slices, text_bytes, word_spans
+from clickwise.llm.carrying import carried, with_carried
 
 #: Hash buckets of letter triples; the model holds one number for each and each language.
 BUCKETS = 1 << 16
@@ -107,11 +109,11 @@ def train(docs: DataFrame) -> Model:
 
 def viterbi(scores: np.ndarray, first: np.ndarray, switch: float) -> np.ndarray:
     """The best state of each word, given scores (word x state) and the first word of each text (n + 1)."""
-    states = np.zeros(len(scores), np.int8)
+    states = np.zeros(len(scores), np.int32)
     order, active = in_step(np.diff(first))
     at = first[:-1][order]
     stay = np.zeros(scores.shape, bool)
-    best = np.zeros(len(scores), np.int8)
+    best = np.zeros(len(scores), np.int32)
     total = np.zeros((len(order), scores.shape[1]), np.float32)
     for t, n in enumerate(active):
         if t:
@@ -135,20 +137,23 @@ def viterbi(scores: np.ndarray, first: np.ndarray, switch: float) -> np.ndarray:
     return states
 
 
-def identify(docs: DataFrame, model: Model, switch: float = SWITCH) -> DataFrame:
+def identify(docs: DataFrame, model: Model, switch: float = SWITCH, carry: bool = False) -> DataFrame:
     """Label the spans of every whole text and name its main language.
 
-    Returns doc_id, lang_pred (the language of most of the text; `und` if the text is null, has no letter
-    or is mostly in scripts that no language of the model is written in, or the model has no language),
-    score (its share of the words' bytes, 0 to 1) and spans: start and end in bytes of the UTF-8 text,
-    and lang. Repeated rows each give a row; other columns are ignored.
+    Returns doc_id, lang_pred (the language of most of the text; `und` if the text is null or has no letter,
+    or the model has no language), score (its share of the words' bytes, 0 to 1), foreign (whether the text
+    is mostly in scripts that no language of the model is written in, which makes lang_pred a mere guess) and
+    spans: start and end in bytes of the UTF-8 text, and lang. Repeated rows each give a row; other columns
+    are ignored, or come along in the struct `carried`, the text beside it, if `carry` is set.
     """
-    schema = "doc_id long, lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
+    schema = "doc_id long, lang_pred string, score double, foreign boolean, spans array<struct<start: long, end: long, lang: string>>"
+    rows = carried(docs, carry)
+    out = with_carried(rows, f"{schema}, text string") if carry else StructType.fromDDL(schema)
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())]))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], object)
-        for batch in slices(batches, 1, 4 << 20):
+        for batch in slices(batches, 1, 2 << 20):
             raw, bounds = text_bytes(batch.column(1))
             ascii_letters = np.append(0, np.cumsum(((raw | 32) >= 97) & ((raw | 32) <= 122)))[bounds]
             lettered = np.diff(ascii_letters) > 0
@@ -156,10 +161,10 @@ def identify(docs: DataFrame, model: Model, switch: float = SWITCH) -> DataFrame
                 lettered[i] = any(map(str.isalpha, batch.column(1)[int(i)].as_py()))
             starts, ends, first = word_spans(raw, bounds)
             doc = np.repeat(np.arange(batch.num_rows), np.diff(first))
-            size = len(model.languages)
+            size, foreign = len(model.languages), np.zeros(batch.num_rows, bool)
             if not size or not len(starts):
                 lettered[:] = False
-                states = np.zeros(len(starts), np.int8)
+                states = np.zeros(len(starts), np.int32)
             else:
                 triples = _triples(raw, bounds)
                 scores = np.empty((len(starts), size), np.float32)
@@ -173,7 +178,7 @@ def identify(docs: DataFrame, model: Model, switch: float = SWITCH) -> DataFrame
                 if model.foreign[script].any():
                     letters = np.append(0, np.cumsum((raw & 0xC0) != 0x80))
                     letters = letters[ends] - letters[starts]
-                    lettered &= 2 * np.bincount(doc, letters * model.foreign[script], batch.num_rows) <= np.bincount(doc, letters, batch.num_rows)
+                    foreign = 2 * np.bincount(doc, letters * model.foreign[script], batch.num_rows) > np.bincount(doc, letters, batch.num_rows)
             weight = np.bincount(doc * max(size, 1) + states, ends - starts, batch.num_rows * max(size, 1)).reshape(batch.num_rows, -1)
             top = np.where(lettered, weight.argmax(axis=1), size)
             share = np.where(lettered, weight.max(axis=1) / np.maximum(weight.sum(axis=1), 1), 0.0)
@@ -189,8 +194,8 @@ def identify(docs: DataFrame, model: Model, switch: float = SWITCH) -> DataFrame
             )
             at = np.searchsorted(doc[opens], np.arange(batch.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names[top], pa.string()), pa.array(share), pa.ListArray.from_arrays(at, spans).cast(span_type)],
-                ["doc_id", "lang_pred", "score", "spans"],
+                [batch.column(0), pa.array(names[top], pa.string()), pa.array(share), pa.array(foreign & lettered), pa.ListArray.from_arrays(at, spans).cast(span_type), *batch.columns[1:][: 2 * carry]],
+                [field.name for field in out],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(label, schema)
+    return rows.mapInArrow(label, out)

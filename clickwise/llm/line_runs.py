@@ -17,16 +17,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickwise.llm.carrying import carried, with_carried, without_empty
 from clickwise.session import new_work_dir
 
 
-def delete_repeated_runs(docs: DataFrame, least: int = 2, long: int = 50) -> DataFrame:
+def delete_repeated_runs(docs: DataFrame, least: int = 2, long: int = 50, carry: bool = False) -> DataFrame:
     """Delete each run of at least `least` lines, or line of at least `long` words, that occurs earlier.
 
     Earlier is by doc_id and place in the text; white space separates words. Returns doc_id, n_lines,
     n_deleted, n_runs (maximal deleted runs) and kept_text. Lines without a word are not counted and
     stay. The first copy of every line stays. A null text stays null, with no lines.
-    doc_id must be unique; other columns are ignored. Ranks are written to the shared work folder.
+    doc_id must be unique; other columns are ignored, or come along in the struct `carried` if `carry`
+    is set. Ranks are written to the shared work folder.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "line-runs")
     texts = docs.select("doc_id", "text")
@@ -65,9 +67,10 @@ def delete_repeated_runs(docs: DataFrame, least: int = 2, long: int = 50) -> Dat
             columns = zip(*found, strict=True) if found else [[]] * 4
             types = [pa.int64()] * 3 + [pa.string()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], ["doc_id", "n_lines", "n_deleted", "n_runs", "kept_text"]
+                [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types, strict=True)), batch.column(3)],
+                ["doc_id", "n_lines", "n_deleted", "n_runs", "kept_text", "carried"],
             )
 
-    return texts.join(gone, "doc_id", "left").select("doc_id", "text", "gone").mapInArrow(
-        delete, "doc_id long, n_lines long, n_deleted long, n_runs long, kept_text string"
-    )
+    rows = carried(docs, carry).join(gone, "doc_id", "left").select("doc_id", "text", "gone", "carried")
+    found = rows.mapInArrow(delete, with_carried(rows, "doc_id long, n_lines long, n_deleted long, n_runs long, kept_text string"))
+    return without_empty(found, carry)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.llm.arrays import prefix_sums, slices, span_hashes, spread, text_bytes
+from clickwise.llm.carrying import carried, with_carried, without_empty
 from clickwise.session import new_work_dir
 
 #: Bytes in a gram, and bytes of pieces that are sorted at once.
@@ -146,13 +147,13 @@ def repeated_strings(pieces: list[np.ndarray], copies: np.ndarray, least: int) -
     return piece[first], first - begins[piece[first]], end - first
 
 
-def remove_repeats(docs: DataFrame, least: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, least: int = 200, carry: bool = False) -> DataFrame:
     """Cut every byte covered by a string of `least` bytes that also starts elsewhere in the corpus.
 
     Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept_sha256 (of the remaining
     bytes) and kept_text, where bytes that a cut left without their character are dropped. Strings lie
     within one document and are judged on the input. A null text counts as empty. doc_id must be unique;
-    other columns are ignored. Intermediate tables go to the session's shared work folder.
+    other columns are ignored, or come along in the struct `carried` if `carry` is set. Intermediate tables go to the session's shared work folder.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "repeats")
     texts = docs.select("doc_id", "text")
@@ -257,8 +258,8 @@ def remove_repeats(docs: DataFrame, least: int = 200) -> DataFrame:
                 kept = text[~removed].tobytes()
                 n_spans = int(np.count_nonzero(removed[1:] & ~removed[:-1])) + int(removed[:1].sum())
                 rows.append((len(text), int(removed.sum()), n_spans, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows, strict=True))], names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows, strict=True)), batch.column(3)], [*names, "carried"])
 
-    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
-        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
-    )
+    rows = carried(docs, carry).join(spans, "doc_id", "left").select("doc_id", "text", "spans", "carried")
+    found = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
+    return without_empty(rows.mapInArrow(remove, with_carried(rows, found)), carry)
