@@ -15,12 +15,11 @@ from clickwise.llm.jobs import default_tokenizer
 from clickwise.session import new_work_dir
 
 
-def _with_text(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents with the text that is left of them; those that lost all of it go."""
-    kept = kept.select("doc_id", F.col("kept_text").alias("_kept"), F.col("_removed"))
-    joined = docs.join(kept, "doc_id").filter("_removed = 0 or _kept <> ''")
-    new = {"text": F.col("_kept"), "n_chars": F.when(F.col("_removed") > 0, F.length("_kept").cast("long")).otherwise(F.col("n_chars"))}
-    return joined.select(*(new.get(c, F.col(c)).alias(c) for c in docs.columns))
+def _with_text(docs: DataFrame, found: DataFrame, n_removed: str) -> DataFrame:
+    """The documents, carried along by the operator, with the text that is left of them; those that lost all of it go."""
+    changed = F.col(n_removed) > 0
+    new = {"text": F.col("kept_text"), "n_chars": F.when(changed, F.length("kept_text").cast("long")).otherwise(F.col("carried.n_chars"))}
+    return found.filter(~changed | (F.col("kept_text") != "")).select(*(new.get(c, F.col(f"carried.`{c}`")).alias(c) for c in docs.columns))
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,14 +27,14 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A text has none if it has no letters, or if most of it is in scripts that no labelled document uses.
     """
-    found = language.identify(docs, language.train(docs)).filter(F.col("lang_pred") != language.UNKNOWN)
-    joined = docs.join(found.select("doc_id", "lang_pred"), "doc_id")
-    return joined.select(*(F.coalesce("lang", "lang_pred").alias(c) if c == "lang" else c for c in docs.columns))
+    found = language.identify(docs, language.train(docs), carry=True).filter((F.col("lang_pred") != language.UNKNOWN) & ~F.col("foreign"))
+    new = {"text": F.col("text"), "lang": F.coalesce("carried.lang", "lang_pred")}
+    return found.select(*(new.get(c, F.col(f"carried.`{c}`")).alias(c) for c in docs.columns))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of repeated line runs."""
-    return _with_text(docs, line_runs.delete_repeated_runs(docs).withColumn("_removed", F.col("n_deleted")))
+    return _with_text(docs, line_runs.delete_repeated_runs(docs, carry=True), "n_deleted")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove strings of 200 bytes that occur more than once."""
-    return _with_text(docs, repeats.remove_repeats(docs).withColumn("_removed", F.col("n_removed")))
+    return _with_text(docs, repeats.remove_repeats(docs, carry=True), "n_removed")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
