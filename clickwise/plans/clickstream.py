@@ -65,6 +65,17 @@ def next_pages(spark: SparkSession, data_dir: str, gap_ms: int = visits.GAP_MS)
     return visits.next_pages(clicks(spark, data_dir), gap_ms)
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written to the shared work folder and read again.
+
+    What is used more than once is computed once that way, and the planner knows its size: small tables
+    are broadcast, so the rows that meet them aren't shuffled.
+    """
+    path = new_work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 # --- windows -------------------------------------------------------------------------
 
 def sliding_window_events(spark: SparkSession, data_dir: str, length_ms: int = windows.WINDOW_MS,
@@ -83,7 +94,8 @@ def window_min_timestamp(spark: SparkSession, data_dir: str, length_ms: int = wi
 def client_page_views(spark: SparkSession, data_dir: str, length_ms: int = windows.WINDOW_MS,
                       slide_ms: int = windows.SLIDE_MS) -> DataFrame:
     """Views per (window, client, topic, page) with the window's batch_ts."""
-    return windows.client_page_views(windows.sliding_window_events(clicks(spark, data_dir), length_ms, slide_ms))
+    windowed = windows.sliding_window_events(clicks(spark, data_dir), length_ms, slide_ms)
+    return windows.client_page_views(stored(windows.client_window_counts(windowed), "window_counts"))
 
 
 def page_unique_visitors(spark: SparkSession, data_dir: str, length_ms: int = windows.WINDOW_MS,
@@ -96,13 +108,13 @@ def page_unique_visitors(spark: SparkSession, data_dir: str, length_ms: int = wi
 def page_unique_visitors_approx(spark: SparkSession, data_dir: str, log_registers: int = 12) -> DataFrame:
     """Estimated distinct clients per (window, topic, page), bounded memory per group."""
     w = windows.sliding_window_events(clicks(spark, data_dir))
-    return windows.page_unique_visitors_approx(w, windows.window_batch_keys(w), log_registers)
+    return windows.page_unique_visitors_approx(w, stored(windows.window_batch_keys(w), "window_keys"), log_registers)
 
 
 def stamp_batch_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every windowed click with its window's batch_ts."""
     w = windows.sliding_window_events(clicks(spark, data_dir))
-    return windows.stamp_batch_timestamp(w, windows.window_batch_keys(w))
+    return windows.stamp_batch_timestamp(w, stored(windows.window_batch_keys(w), "window_keys"))
 
 
 # --- the windowed store ----------------------------------------------------------------
@@ -111,15 +123,13 @@ def write_windowed_store(spark: SparkSession, click_rows: DataFrame, root: str,
                          length_ms: int = windows.WINDOW_MS, slide_ms: int = windows.SLIDE_MS) -> ClickStore:
     """Window clicks, count them and write the three store tables as one load.
 
-    The per-window client counts are written once and both the counters and the page
+    The per-window client counts are written once, and batch keys, counters and page
     summaries are derived from that table.  The batch registry is written last, so a
     reader that goes through the registry never sees a batch without its rows.
     """
     st = ClickStore(spark, root)
-    counts = windows.client_window_counts(windows.sliding_window_events(click_rows, length_ms, slide_ms))
-    views_path = f"{root}/_window_views/load={load_id}/attempt={new_attempt()}"
-    windows.stamp_counts(counts, windows.window_batch_keys(counts)).write.parquet(views_path)
-    views = spark.read.parquet(views_path)
+    counts = stored(windows.client_window_counts(windows.sliding_window_events(click_rows, length_ms, slide_ms)), "window_counts")
+    views = windows.client_page_views(counts)
     st.write_load("client_visits", views.groupBy(*store_ops.VISIT_KEY).agg(F.sum("visits").alias("visits")), load_id)
     st.write_load("page_summaries", windows.page_unique_visitors(views).select(*store_ops.SUMMARY_COLUMNS).distinct(),
                   load_id)

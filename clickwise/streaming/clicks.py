@@ -213,34 +213,42 @@ def write_top_pages_stream(log: DataFrame, out_dir: str, checkpoint: str, n: int
     return run(_start(writer, trigger_seconds), trigger_seconds)
 
 
+#: Rows of a micro-batch for which one file is written.
+FILE_ROWS = 500_000
+
+
 class StoreWriter:
     """foreachBatch: merge one micro-batch of closed windows into the click store.
 
+    Adaptive execution is off inside a micro-batch, so the number of files follows from its rows.
+
     Client counters, page summaries and then the batch registry are written as load
     ``epoch-<id>``; a replayed micro-batch replaces its own load, so it is never counted twice.
     """
 
     def __init__(self, store: ClickStore):
         self.store = store
+        self.files = 1
 
     def load_id(self, epoch_id: int) -> str:
         return f"epoch-{epoch_id:012d}"
 
     def write_client_visits(self, views: DataFrame, load_id: str) -> None:
         counters = views.groupBy(*store_ops.VISIT_KEY).agg(F.sum("visits").alias("visits"))
-        self.store.write_load("client_visits", counters, load_id)
+        self.store.write_load("client_visits", counters.coalesce(self.files), load_id)
 
     def write_page_summaries(self, views: DataFrame, load_id: str) -> None:
         uniques = views.groupBy("window_start", "batch_ts", "topic", "page").agg(F.count(F.lit(1)).alias("visits"))
-        self.store.write_load("page_summaries", uniques.select(*store_ops.SUMMARY_COLUMNS).distinct(), load_id)
+        self.store.write_load("page_summaries", uniques.select(*store_ops.SUMMARY_COLUMNS).distinct().coalesce(self.files), load_id)
 
     def write_batches(self, views: DataFrame, load_id: str) -> None:
-        self.store.write_load("batches", views.select("batch_ts").distinct(), load_id)
+        self.store.write_load("batches", views.select("batch_ts").distinct().coalesce(self.files), load_id)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         rows = batch.select(_window_start().alias("window_start"), "client_id", "topic", "page", "visits", "min_ts")
         rows = rows.persist()
         try:
+            self.files = rows.count() // FILE_ROWS + 1
             views = _with_batch_ts(rows, self.store.root)
             load_id = self.load_id(epoch_id)
             self.write_client_visits(views, load_id)

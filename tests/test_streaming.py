@@ -44,7 +44,7 @@ def _write_log(spark, root):
 def _batch_views(spark, log_dir):
     clicks = click_src.click_events(spark.read.parquet(log_dir))
     clicks = clicks.where("client_id <> 'z'")
-    return w.client_page_views(w.sliding_window_events(clicks))
+    return w.client_page_views(w.client_window_counts(w.sliding_window_events(clicks)))
 
 
 def test_stream_views_equal_batch(spark, scratch):

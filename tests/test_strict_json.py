@@ -12,7 +12,7 @@ def test_click_messages(spark):
     text = json.dumps(GOOD)
     good = [text, f" \n{text}\n", json.dumps(GOOD | {"more": [1, {"x": 2}]})]
     bad = [
-        None, "", "x", text + " x", text + text, f"{text},{text}", f"[{text}]", json.dumps(text), text[:-1], text.replace('"', "'"),
+        None, "", "x", text + "],[{}", text + "] junk {}", text.replace('"7"', "NaN"), text + " x", text + text, f"{text},{text}", f"[{text}]", json.dumps(text), text[:-1], text.replace('"', "'"),
         *(json.dumps(GOOD | {"client_id": v}) for v in (7, True, {"x": 1}, None)),
         *(json.dumps(GOOD | {"url": v}) for v in ("a", {"topic": True, "page": "p"}, {"topic": "a", "page": ["p"]}, {"topic": "a"})),
         json.dumps(GOOD | {"timestamp": 5}), json.dumps(GOOD | {"timestamp": "2026-3-4T9:5:0\n"}),

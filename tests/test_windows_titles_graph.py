@@ -19,7 +19,7 @@ def test_windows_and_batch_keys(spark):
     assert windowed.count() == 10
     keys = {r.window_start: r.batch_ts for r in w.window_batch_keys(windowed).collect()}
     assert keys == {-60000: 10000, 0: 10000, 60000: 70000, 120000: 130000}
-    views = w.client_page_views(windowed)
+    views = w.client_page_views(w.client_window_counts(windowed))
     got = {(r.window_start, r.client_id): r.visits for r in views.collect()}
     assert got == {(-60000, "a"): 2, (0, "a"): 3, (0, "b"): 1, (60000, "a"): 1, (60000, "b"): 1, (60000, "c"): 1,
                    (120000, "c"): 1}
@@ -34,7 +34,7 @@ def test_approximate_uniques_are_close(spark):
     rows = [(0, i, f"c{i % 500}", 1000 * (i % 50), "T", f"P{i % 3}") for i in range(6000)]
     clicks = spark.createDataFrame(rows, "msg_partition int, msg_offset long, client_id string, ts_ms long, topic string, page string")
     windowed = w.sliding_window_events(clicks)
-    exact = {(r.window_start, r.page): r.visits for r in w.page_unique_visitors(w.client_page_views(windowed)).collect()}
+    exact = {(r.window_start, r.page): r.visits for r in w.page_unique_visitors(w.client_page_views(w.client_window_counts(windowed))).collect()}
     est = {(r.window_start, r.page): r.visits_est
            for r in w.page_unique_visitors_approx(windowed, w.window_batch_keys(windowed)).collect()}
     assert exact.keys() == est.keys()
