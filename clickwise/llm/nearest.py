@@ -17,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickwise.operators.factors import in_blocks
+
 #: Vectors on which the centroids are fitted, at most.
 SAMPLE = 20_000
 #: The part of all entries that a query meets. Vectors without clusters need this much; clustered ones need far less.
 REACH = 0.7
-#: Entries and queries that are compared at once.
-CHUNK = 256
+#: Queries and entries that are sent and compared as one.
+CHUNK, GROUP = 256, 2048
 #: Results a task holds before it passes on the best of each query.
 HELD = 1_000_000
 
@@ -119,10 +121,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, reach: float = RE
     held = np.zeros(len(books[0]) * width, np.int64)
     for row in celled.groupBy("cell").count().collect():
         held[row["cell"]] = row["count"]
-    parts = F.element_at(F.array(*[F.lit(int(n) // CHUNK + 1) for n in held]), F.col("cell") + 1)
-    index = celled.groupBy("cell", F.pmod(F.xxhash64("first_id"), parts).alias("part")).agg(
-        F.collect_list(F.struct("first_id", "embedding")).alias("entries")
-    )
+    index = in_blocks(celled.sortWithinPartitions("cell"), GROUP).select(F.col("rows").alias("entries"))
+    # Each query goes once to each part of the index, together with the cells it visits.
+    parts = max(min(total // GROUP + 1, 4 * vectors.sparkSession.sparkContext.defaultParallelism), total // (32 * GROUP))
+    index = index.withColumn("part", F.pmod(F.xxhash64(F.col("entries")[0]["first_id"]), F.lit(parts)).cast("int"))
 
     queries = usable.filter(is_query).select("vec_id", "key", "embedding")
     askers = queries.groupBy("key").agg(F.min("vec_id").alias("query"), F.min_by("embedding", "vec_id").alias("embedding"))
@@ -130,23 +132,16 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, reach: float = RE
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, CHUNK):
-                some = batch.slice(at, CHUNK)
-                x = _matrix(some.column("embedding"), size)
-                near = -x[:, :half] @ books[0].T, -x[:, half:] @ books[1].T
-                by_cell: dict[int, list[int]] = {}
-                for i, (left, right) in enumerate(zip(*near, strict=True)):
-                    for cell in visited_cells(left, right, held, enough):
-                        by_cell.setdefault(cell, []).append(i)
-                for cell, rows in by_cell.items():
-                    packed = pa.StructArray.from_arrays([some.column(c).take(pa.array(rows)) for c in ("query", "embedding")], ["query", "embedding"])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([cell], pa.int32()), pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), packed)], ["cell", "queries"]
-                    )
-
-    probes = askers.select("query", "embedding").mapInArrow(
-        visit, "cell int, queries array<struct<query: long, embedding: array<float>>>"
-    )
+            x = _matrix(batch.column("embedding"), size)
+            visited = np.zeros((len(x), len(held)), bool)
+            near = -x[:, :half] @ books[0].T, -x[:, half:] @ books[1].T
+            for i, (left, right) in enumerate(zip(*near, strict=True)):
+                visited[i, visited_cells(left, right, held, enough)] = True
+            cells = [row.tobytes() for row in np.packbits(visited, axis=1)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, pa.binary())], ["query", "embedding", "cells"])
+
+    probes = askers.select("query", "embedding").mapInArrow(visit, "query long, embedding array<float>, cells binary")
+    probes = in_blocks(probes, CHUNK).select(F.col("rows").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = lambda rows: pa.RecordBatch.from_arrays([pa.array(c) for c in rows], ["query", "first_id", "score"])
@@ -154,12 +149,17 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, reach: float = RE
         for batch in batches:
             for asked, stored in zip(batch.column(0), batch.column(1), strict=True):
                 asked, stored = asked.values, stored.values
-                scores = _matrix(asked.field("embedding"), size) @ _matrix(stored.field("embedding"), size).T
-                ids = np.broadcast_to(np.asarray(stored.field("first_id")), scores.shape)
-                order = np.lexsort((ids, -scores))[:, : k + 1]
-                take = lambda values, order=order: np.take_along_axis(values, order, 1).ravel()
-                found.append((np.repeat(np.asarray(asked.field("query")), order.shape[1]), take(ids), take(scores)))
-                rows += order.size
+                visited = np.frombuffer(b"".join(asked.field("cells").to_pylist()), np.uint8).reshape(len(asked), -1)
+                visited = np.unpackbits(visited, axis=1).astype(bool)[:, np.asarray(stored.field("cell"))]
+                met = np.flatnonzero(visited.any(axis=0))
+                if not len(met):
+                    continue
+                scores = _matrix(asked.field("embedding"), size) @ _matrix(stored.field("embedding"), size)[met].T
+                scores[~visited[:, met]] = -np.inf
+                bar = np.partition(scores, -min(k + 1, len(met)), axis=1)[:, -min(k + 1, len(met))]
+                query, entry = np.nonzero((scores >= bar[:, None]) & (scores > -np.inf))
+                found.append((np.asarray(asked.field("query"))[query], np.asarray(stored.field("first_id"))[met[entry]], scores[query, entry]))
+                rows += len(query)
                 if rows > HELD:
                     found = [_best(found, k + 1)]
                     if (rows := len(found[0][0])) > HELD / 2:
@@ -168,7 +168,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, reach: float = RE
         if found:
             yield table(_best(found, k + 1))
 
-    ranked = probes.join(index, "cell").select("queries", "entries").mapInArrow(rank, "query long, first_id long, score double")
+    ranked = probes.join(index, "part").select("queries", "entries").mapInArrow(rank, "query long, first_id long, score double")
 
     def best(rows: DataFrame, of: str, tie: str, n: int) -> DataFrame:
         order = Window.partitionBy(of).orderBy(F.desc("score"), tie)

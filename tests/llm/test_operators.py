@@ -266,6 +266,14 @@ def test_nearest_vectors(spark):
     assert nearest.nearest(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_nearest_vectors_are_mostly_found_at_the_default_reach(spark):
+    x = np.random.default_rng(6).normal(size=(3000, 32)).astype(np.float32)
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<float>")
+    found = nearest.nearest(table, F.col("vec_id") % 20 == 0, k=10).collect()
+    best = {(q, i) for q in range(0, 3000, 20) for i in np.argsort(-(x[q] @ x.T))[:11] if i != q}
+    assert len(found) == 1500 and len(best & {(r.query_id, r.vec_id) for r in found}) > 0.9 * 1500
+
+
 def test_quotations_give_reply_order(spark):
     # Messages made up for the test.
     rows = [
