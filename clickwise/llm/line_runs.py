@@ -52,7 +52,7 @@ def rank_suffixes(lines: DataFrame, folder: str, least: int = 2) -> DataFrame:
     spark, length = lines.sparkSession, 1
 
     def written(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
+        rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     def ranked(rows: DataFrame, counts: F.Column) -> DataFrame:
@@ -67,7 +67,7 @@ def rank_suffixes(lines: DataFrame, folder: str, least: int = 2) -> DataFrame:
         step = min(length, least - length) if length < least else length
         known = spark.read.parquet(f"{folder}/ranks").filter(~F.col("shared") | (F.col("length") == length))
         ahead = known.select("doc_id", (F.col("at") - step).alias("at"), F.col("rank").alias("ahead"))
-        pairs = written(newest.filter("shared").select("doc_id", "at", "rank").join(ahead, ["doc_id", "at"]), f"pairs/length={length}")
+        pairs = newest.filter("shared").select("doc_id", "at", "rank").join(ahead, ["doc_id", "at"])
         length += step
         newest = ranked(_divide(pairs, 20), F.lit(length >= least))
     return spark.read.parquet(f"{folder}/ranks")
