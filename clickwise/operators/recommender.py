@@ -82,9 +82,11 @@ def sample_predictions(predictions: DataFrame, titles: DataFrame, fraction: floa
 # --- alternating least squares -------------------------------------------------------------
 
 def fit_als(train: DataFrame, rank: int = 10, max_iter: int = 5, reg_param: float = 0.01, seed: int = 42,
-            blocks: int | None = None) -> ALSModel:
-    """Explicit-feedback ALS with the given settings (Spark's defaults differ, so all are set).
+            blocks: int | None = None, implicit: bool = False, alpha: float = 1.0) -> ALSModel:
+    """ALS with the given settings (Spark's defaults differ, so all are set).
 
+    Ratings are opinions to be met, or with ``implicit`` counts that show interest: a count c weighs
+    1 + ``alpha`` * c, and a pair without one is weak evidence of no interest.
     The training ratings are persisted for the fit alone; unseen users or items score nothing
     (``coldStartStrategy='drop'``).  Factors are split into ``blocks`` blocks, by default one for
     each core of the cluster.
@@ -92,7 +94,7 @@ def fit_als(train: DataFrame, rank: int = 10, max_iter: int = 5, reg_param: floa
     blocks = blocks or max(10, train.sparkSession.sparkContext.defaultParallelism)
     data = train.select("user_id", "item_id", F.col("rating").cast("float").alias("rating"))
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed, implicitPrefs=False,
+    als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed, implicitPrefs=implicit, alpha=alpha,
               nonnegative=False, userCol="user_id", itemCol="item_id", ratingCol="rating",
               coldStartStrategy="drop", numUserBlocks=blocks, numItemBlocks=blocks)
     try:

@@ -80,3 +80,12 @@ RATED_EDGES = StructType([
     StructField("movie_id", LongType()),
     StructField("stars", DoubleType()),
 ])
+
+# Pages recommended by taste.
+TASTE_PAGES = StructType([
+    StructField("client_id", StringType()),
+    StructField("rank", LongType()),
+    StructField("topic", StringType()),
+    StructField("page", StringType()),
+    StructField("score", DoubleType()),
+])
