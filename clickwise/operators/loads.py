@@ -95,8 +95,9 @@ def write_load(path: str, rows: DataFrame, load_id: str) -> None:
 def read_loads(spark: SparkSession, path: str, schema: StructType, load_id: str | None = None) -> DataFrame:
     """The current rows of all loads, or of one.
 
-    The list of current attempts is small, so it is broadcast, and the folders of replaced rows are
-    pruned from the scan by it while the query runs.
+    The list of current attempts has one short row per load, so it is broadcast: a load's rows all have
+    the same attempt, and a shuffle by it would send them to one task.  The folders of replaced rows are
+    pruned from the scan by that list while the query runs.
     """
     segment = newest_segment(spark, path)
     current = current_loads(spark, path).where("version >= 0")  # a filter on this side lets the planner prune by it
@@ -107,7 +108,7 @@ def read_loads(spark: SparkSession, path: str, schema: StructType, load_id: str
         return spark.createDataFrame([], schema)
     stored = StructType([*schema.fields, StructField("load", StringType()), StructField("attempt", StringType())])
     rows = spark.read.schema(stored).option("basePath", path).parquet(*(f"{path}/{name}" for name in counting))
-    return rows.join(current, "attempt", "left_semi").select(*schema.names)
+    return rows.join(F.broadcast(current), "attempt", "left_semi").select(*schema.names)
 
 
 def merge_loads(path: str, merged: DataFrame) -> None:

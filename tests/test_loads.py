@@ -58,3 +58,10 @@ def test_a_segment_without_a_base_was_never_begun(spark, table):
     spark.range(1).write.parquet(f"{loads.Segment(9, 9, 'stopped').folder(table)}/other")  # as a write that stopped early
     assert loads.newest_segment(spark, table) == before
     assert names_in(spark, f"{table}/nothing") == []
+
+
+def test_rows_of_one_load_are_read_by_many_tasks(spark, scratch):
+    """All rows of a load have the same attempt, so they must not be brought together by it."""
+    loads.write_load(f"{scratch}/big", spark.range(0, 4000, 1, 4).toDF("n"), "one")
+    rows = loads.read_loads(spark, f"{scratch}/big", SCHEMA)
+    assert rows.count() == 4000 and rows.rdd.getNumPartitions() == 4
