@@ -39,6 +39,12 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return [found.getPath().getName() for found in fs.listStatus(folder)] if fs.exists(folder) else []
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with the file system that Spark uses for it, such as ``file:/data/x``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that Spark writes to."""
     jvm = spark.sparkContext._jvm
