@@ -95,8 +95,10 @@ def user_rating_sample_report(spark: SparkSession, data_dir: str, user_id: int |
     w = Window.partitionBy("user_id").orderBy(F.desc("rating"), "item_id", "title")
     rows = sample.select("user_id", F.row_number().over(w).alias("rank"),
                          export.report_line(F.col("title"), F.col("rating"), one_decimal=True).alias("line"))
-    export.write_short_user_reports(rows, out)
-    return spark.read.text(out).select(F.col("user_id").cast("int"), F.col("value").alias("line"))
+    rows.write.parquet(f"{out}/lines")
+    kept = spark.read.parquet(f"{out}/lines")
+    export.write_short_user_reports(kept, f"{out}/reports")
+    return kept.select("user_id", "line")
 
 
 # --- ALS -------------------------------------------------------------------------------------

@@ -73,3 +73,19 @@ def test_late_clicks_need_a_short_lateness(spark, tables):
     assert streaming.late_click_audit(spark, tables).count() == 0
     late = streaming.late_click_audit(spark, tables, lateness_ms=600_000)
     assert late.count() > 0 and late.where("window_end > watermark_ms").count() == 0
+
+
+def test_every_recommended_title_is_in_its_users_file(spark, tables, scratch):
+    lines = recommender.recommend_for_user_report(spark, tables, out_dir=f"{scratch}/top").orderBy("user_id", "rank").collect()
+    users = {r.user_id for r in lines}
+    files = {u: read_lines(spark, f"{scratch}/top/reports/user_id={u}") for u in sorted(users)[:2]}
+    assert len(names_in(spark, f"{scratch}/top/reports")) >= len(users)
+    assert all([r.line for r in files[u].collect()] == [r.line for r in lines if r.user_id == u] for u in files)
+
+
+def test_sampled_ratings_are_returned_as_written(spark, tables, scratch):
+    """The rows come from one table, not from a file for each user."""
+    rows = recommender.user_rating_sample_report(spark, tables, out_dir=f"{scratch}/sample")
+    users = {r.user_id for r in rows.collect()}
+    folders = {n for n in names_in(spark, f"{scratch}/sample/reports") if n.startswith("user_id=")}
+    assert folders == {f"user_id={u}" for u in users} and len(rows.inputFiles()) < len(users)
