@@ -6,12 +6,16 @@ when exactly one canonical row shares both, and keeps its own title otherwise.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwise.functions.titles import title_key
 
 OUTCOMES = ("unique", "ambiguous", "none")
+#: Titles of one side that a task compares at once with as many of the other.
+BLOCK_TITLES = 8192
 
 
 def distinct_title_keys(*title_frames: DataFrame) -> DataFrame:
@@ -87,24 +91,61 @@ def title_parts(key: Column) -> Column:
     return F.when(F.length(key) > 0, F.array_distinct(runs)).otherwise(F.array().cast("array<string>"))
 
 
+def _part_codes(key: Column) -> Column:
+    """The parts of a match key as numbers: three characters of 21 bits each."""
+    code = lambda part, at: F.ascii(F.substring(part, at, 1)).cast("long")
+    return F.transform(title_parts(key), lambda part: F.shiftleft(code(part, 1), 42) + F.shiftleft(code(part, 2), 21) + code(part, 3))
+
+
 def suggest_title_matches(items: DataFrame, canonical: DataFrame, n: int = 3) -> DataFrame:
     """For each item (item_id, year, title, title_key) the n canonical titles that are most alike, for a person to confirm.
 
     Returns item_id, year, title, rank, canonical_title, canonical_year and similarity, the share of common
-    parts (see ``title_parts``).  Ties go by nearer year, then title and year.  Keys are compared once each,
-    by the parts they share, and only the best keys of an item meet its years and spellings.
+    parts (see ``title_parts``).  Ties go by nearer year, then title and year.  Both sides are cut into blocks, and
+    every block of items meets every block of canonical titles in a task of its own, which keeps n titles an item.
     """
-    items = items.select("item_id", "year", "title", "title_key").distinct()
-    canonical = canonical.select(F.col("title").alias("canonical_title"), F.col("year").alias("canonical_year"), F.col("title_key").alias("other_key")).distinct()
-    parts = lambda rows, key: rows.select(key).distinct().withColumn("parts", title_parts(F.col(key)))
-    side = lambda rows, key: parts(rows, key).select(key, F.size("parts").alias(f"{key}_n"), F.explode("parts").alias("part"))
-    shared = side(items, "title_key").join(side(canonical, "other_key"), "part")
-    shared = shared.groupBy("title_key", "other_key", "title_key_n", "other_key_n").agg(F.count("*").alias("common"))
-    alike = shared.select("title_key", "other_key", (F.col("common") / (F.col("title_key_n") + F.col("other_key_n") - F.col("common"))).alias("similarity"))
-    best = F.rank().over(Window.partitionBy("title_key").orderBy(F.desc("similarity")))
-    alike = alike.withColumn("_best", best).where(F.col("_best") <= n)
-    found = items.join(alike, "title_key").join(canonical, "other_key")
+    items = items.select("item_id", "year", "title", _part_codes(F.col("title_key")).alias("parts")).distinct().where(F.size("parts") > 0)
+    canonical = canonical.select(F.col("title").alias("canonical_title"), F.col("year").alias("canonical_year"), _part_codes(F.col("title_key")).alias("parts"))
+    canonical = canonical.distinct().where(F.size("parts") > 0)
+    blocks = [rows.count() // BLOCK_TITLES + 1 for rows in (items, canonical)]
+    block = lambda rows, of: F.pmod(F.xxhash64(*rows.columns), F.lit(of)).cast("int")
+    every = lambda of: F.explode(F.sequence(F.lit(0), F.lit(of - 1)))
+    items = items.select("*", block(items, blocks[0]).alias("a"), every(blocks[1]).alias("b"))
+    canonical = canonical.select("*", every(blocks[0]).alias("a"), block(canonical, blocks[1]).alias("b"))
+    schema = "item_id int, year int, title string, canonical_title string, canonical_year int, similarity double"
+    found = items.groupBy("a", "b").cogroup(canonical.groupBy("a", "b")).applyInPandas(_most_alike(n), schema)
     order = Window.partitionBy("item_id", "year", "title").orderBy(
         F.desc("similarity"), F.abs(F.col("year").cast("long") - F.col("canonical_year")), "canonical_title", "canonical_year")
     return found.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= n).select(
         "item_id", "year", "title", "rank", "canonical_title", "canonical_year", "similarity")
+
+
+def _most_alike(n: int):
+    """A function that finds each item's n most similar titles within one block of canonical titles."""
+
+    def best(items: pd.DataFrame, canonical: pd.DataFrame) -> pd.DataFrame:
+        if items.empty or canonical.empty:
+            return pd.DataFrame({c: [] for c in ("item_id", "year", "title", "canonical_title", "canonical_year", "similarity")})
+        canonical = canonical.sort_values(["canonical_title", "canonical_year"], ignore_index=True)  # so the position settles ties
+        sizes, years = canonical["parts"].map(len).to_numpy(), canonical["canonical_year"].to_numpy(np.int64)
+        parts, part = np.unique(np.concatenate(canonical["parts"].to_list()), return_inverse=True)
+        having = np.repeat(np.arange(len(sizes)), sizes)[np.argsort(part, kind="stable")]
+        bounds = np.append(0, np.cumsum(np.bincount(part)))
+        at, chosen, similarity = [], [], []
+        for i, (codes, year) in enumerate(zip(items["parts"], items["year"])):
+            known = np.minimum(np.searchsorted(parts, codes), len(parts) - 1)
+            known = known[parts[known] == codes]
+            if not len(known):
+                continue
+            common = np.bincount(np.concatenate([having[bounds[p]:bounds[p + 1]] for p in known]), minlength=len(sizes))
+            alike = common / (len(codes) + sizes - common)
+            least = np.partition(alike, -n)[-n] if n < len(alike) else 0.0
+            near = np.flatnonzero((alike >= least) & (common > 0))
+            near = near[np.lexsort((near, np.abs(years[near] - year), -alike[near]))[:n]]
+            at += [i] * len(near)
+            chosen += near.tolist()
+            similarity += alike[near].tolist()
+        pairs = [items[["item_id", "year", "title"]].iloc[at], canonical[["canonical_title", "canonical_year"]].iloc[chosen]]
+        return pd.concat([side.reset_index(drop=True) for side in pairs], axis=1).assign(similarity=similarity)
+
+    return best

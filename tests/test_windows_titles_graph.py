@@ -169,3 +169,13 @@ def test_title_suggestions_equal_brute_force(spark):
     items = spark.createDataFrame([(*c, key(c[2])) for c in catalog], "item_id int, year int, title string, title_key string")
     others = spark.createDataFrame([(*c, key(c[0])) for c in canonical], "title string, year int, title_key string")
     assert set(map(tuple, t.suggest_title_matches(items, others).collect())) == want
+
+
+def test_title_suggestions_are_the_same_in_small_blocks(spark, monkeypatch):
+    """Titles are compared block by block, so no step holds all pairs that share a part."""
+    words = ["River", "Rivers", "Riverside", "Driver", "Arrival", "Rival"]
+    items = spark.createDataFrame([(i, 1990 + i, w, w.lower()) for i, w in enumerate(words)], "item_id int, year int, title string, title_key string")
+    others = spark.createDataFrame([(f"{w} {n}", 1985 + n, f"{w}{n}".lower()) for w in words for n in range(5)], "title string, year int, title_key string")
+    want = sorted(t.suggest_title_matches(items, others).collect())
+    monkeypatch.setattr(t, "BLOCK_TITLES", 4)
+    assert len(want) == 18 and sorted(t.suggest_title_matches(items, others).collect()) == want
