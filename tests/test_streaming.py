@@ -113,3 +113,12 @@ def test_sessions_join_over_late_clicks(spark, scratch):
     got = {(r.client_id, (r.session_start - start) / 60000, (r.session_end - start) / 60000, r.clicks, r.pages) for r in got.collect()}
     assert got == {("a", 0, 121, 6, 2), ("b", 10, 10, 2, 1), ("b", 41, 41, 1, 1), ("c", 5, 5, 1, 1)}
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("HDFSBackedStateStoreProvider")
+
+
+@pytest.mark.parametrize("write", [sc.write_unique_visitors_stream, sc.write_top_pages_stream])
+def test_only_the_view_counts_keep_state(spark, scratch, write):
+    """Visitors are counted when a window closes, so open windows are held once and in bounded memory."""
+    _write_log(spark, f"{scratch}/log")
+    query = write(sc.message_log_stream(spark, f"{scratch}/log"), f"{scratch}/out", f"{scratch}/ck")
+    assert {len(p.stateOperators) for p in query.recentProgress} == {1}
+    assert sc.STATE_ON_DISK["spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage"] == "true"
