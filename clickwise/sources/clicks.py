@@ -22,16 +22,21 @@ def decode_click_messages(log: DataFrame) -> DataFrame:
     exactly as sent; repeated deliveries stay separate clicks.
     """
     parsed = log.select("msg_partition", "msg_offset", "arrival_ts", "value", one_json_value("value").alias("json"))
-    return parsed.select("msg_partition", "msg_offset", "arrival_ts", "value", *click_fields("json"))
+    return with_click_fields(parsed).drop("json")
 
 
-def click_fields(json: str) -> list[Column]:
-    """client_id, ts_ms, topic, page and reject_reason of a parsed click; the first rule that fails gives the reason."""
-    client_id, topic, page = (json_text(json, field) for field in ("client_id", "url.topic", "url.page"))
-    ts_ms = iso_seconds_to_epoch_ms(json_text(json, "timestamp"))
-    reason = first_failure(json, client_id=client_id.isNotNull(), url=topic.isNotNull() & page.isNotNull(), timestamp=ts_ms.isNotNull())
-    columns = {"client_id": client_id, "ts_ms": ts_ms, "topic": topic, "page": page, "reject_reason": reason}
-    return [column.alias(name) for name, column in columns.items()]
+def with_click_fields(parsed: DataFrame) -> DataFrame:
+    """Rows with a parsed click ``json``, and its client_id, ts_ms, topic, page and reject_reason.
+
+    The first rule that fails gives the reason.  The fields come out of a generator, so each is read
+    once however often later steps refer to it.
+    """
+    fields = {"client_id": json_text("json", "client_id"), "ts_ms": iso_seconds_to_epoch_ms(json_text("json", "timestamp")),
+              "topic": json_text("json", "url.topic"), "page": json_text("json", "url.page")}
+    read = parsed.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in fields.items()]))))
+    there = {name: F.col(name).isNotNull() for name in fields}
+    reason = first_failure("json", client_id=there["client_id"], url=there["topic"] & there["page"], timestamp=there["ts_ms"])
+    return read.withColumn("reject_reason", reason)
 
 
 def one_json_value(text: str) -> Column:

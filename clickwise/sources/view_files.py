@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.sources.clicks import click_fields, one_json_value
+from clickwise.sources.clicks import one_json_value, with_click_fields
 
 VIEW_COLUMNS = ["file_id", "position", "client_id", "ts_ms", "topic", "page"]
 QUARANTINE_COLUMNS = ["file_id", "path", "position", "value", "reject_reason"]
@@ -30,7 +30,7 @@ def decode_view_files(files: DataFrame) -> DataFrame:
     unread = F.col("elements").isNull()
     rows = split.select("file_id", "path", unread.alias("unread"),
                         F.posexplode(F.when(unread, F.expr("array(cast(null as variant))")).otherwise(F.col("elements"))).alias("position", "json"))
-    decoded = rows.select("file_id", "path", F.when(~F.col("unread"), F.col("position")).alias("position"), "json", "unread", *click_fields("json"))
+    decoded = with_click_fields(rows.withColumn("position", F.when(~F.col("unread"), F.col("position"))))
     return decoded.select(
         "file_id", "path", "position", F.when(F.col("reject_reason").isNotNull(), F.to_json("json")).alias("value"),
         "client_id", "ts_ms", "topic", "page",

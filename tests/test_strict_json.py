@@ -31,3 +31,10 @@ def test_page_counts(spark):
     feed = spark.createDataFrame([("f", i, record(v)) for i, v in enumerate(values)], "feed_file string, record_no long, value string")
     found = {r.record_no: r.visits for r in decode_summary_records(feed).filter("reject_reason is null").collect()}
     assert found == {0: 7, 1: 7, 2: -3, 3: -2, 4: 9223372036854775807}
+
+
+def test_each_field_is_read_once(spark):
+    """However many later columns depend on a field, its JSON path is in the plan once."""
+    log = spark.range(3).selectExpr("0 msg_partition", "id msg_offset", "current_timestamp() arrival_ts", "cast(id as string) value")
+    rows = decode_click_messages(log).where("reject_reason is null").selectExpr("ts_ms", "ts_ms + 1 as later", "reject_reason")
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("unix_millis") == 1
