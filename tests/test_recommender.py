@@ -1,6 +1,7 @@
 """Split, baseline, error metric and ALS properties on small generated ratings."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
@@ -123,6 +124,26 @@ def test_best_items_settle_ties_and_leave_out_known_ones(spark, monkeypatch):
         assert set(map(tuple, factors.best_items(_vectors(spark, users), _vectors(spark, items), n, out).collect())) == want
 
 
+def test_best_items_pass_over_groups_that_cannot_hold_one(spark):
+    rng = np.random.default_rng(5)
+    topics = np.eye(6)[rng.integers(0, 6, 3000)]
+    items = {i: v for i, v in enumerate((topics + rng.normal(0, 0.05, (3000, 6))) * rng.uniform(0.5, 2, (3000, 1)))}
+    users = {u: np.eye(6)[u % 6] + rng.normal(0, 0.05, 6) for u in range(50)}
+    known = [(u, i) for u in range(0, 50, 2) for i in range(0, 3000, 3)]
+    found = factors.best_items(_vectors(spark, users), _vectors(spark, items), 10, spark.createDataFrame(known, "user_id int, item_id int"))
+    got = {(r.user_id, r["rank"]): r.item_id for r in found.collect()}
+    want = {(u, rank): i for u in users for rank, i in enumerate(
+        sorted((i for i in items if u % 2 or i % 3), key=lambda i: -(users[u] @ items[i]))[:10], 1)}
+    assert got == want
+    rows = factors.grouped(pa.array([{"item_id": i, "features": v} for i, v in items.items()]))
+    vectors, asked = np.array([r["features"] for r in rows.to_pylist()]), np.array(list(users.values()))
+    bars = np.sort(asked @ vectors.T, axis=1)[:, -10]
+    near = factors.may_reach(asked, bars, vectors)
+    assert sorted(rows.field("item_id").to_pylist()) == sorted(items) and near.mean() < 0.25
+    best = np.add.reduceat(asked @ vectors.T >= bars[:, None], np.arange(0, 3000, factors.GROUP_ITEMS), axis=1) > 0
+    assert near[best].all()
+
+
 def test_new_users_get_the_least_squares_vector(spark):
     rng = np.random.default_rng(9)
     items = {i: rng.normal(size=4).astype(np.float32) for i in range(30)}
