@@ -54,6 +54,27 @@ def _code_type(words: int) -> type:
     return np.uint16 if words <= 1 << 16 else np.int32
 
 
+def numbered_words(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of a block (doc_id, text, ...), the number of each token's word, and the tokens of each text.
+
+    Words are numbered slice by slice, so only their numbers are held for the whole block.
+    """
+    found, codes, sizes = [], [], []
+    for part in slices(iter([block]), 1):
+        raw, bounds = text_bytes(part.column(1))
+        starts, ends, first = word_spans(raw, bounds)
+        small = lower(raw)
+        last = small[ends - 1].astype(np.uint64) * np.uint64(31) + small[np.maximum(ends - 2, starts)]
+        hashes = span_hashes(prefix_sums(small), starts, ends) // np.uint64(SHAPES) * np.uint64(SHAPES)
+        own, code = np.unique(np.insert(hashes + last % np.uint64(SHAPES), first[1:], END), return_inverse=True)
+        found.append(own)
+        codes.append(code.astype(np.int32))
+        sizes.append(np.diff(first) + 1)
+    words = np.unique(np.concatenate(found))
+    codes = [np.searchsorted(words, own).astype(np.int32)[code] for own, code in zip(found, codes)]
+    return words, np.concatenate(codes), np.concatenate(sizes)
+
+
 def _coded(docs: DataFrame) -> DataFrame:
     """Blocks of coded texts (doc_id, text, held_out) with each distinct word's count in training."""
 
@@ -61,18 +82,7 @@ def _coded(docs: DataFrame) -> DataFrame:
         block = TaskContext.get().partitionId() << 32
         for batch in slices(batches, 1, BLOCK_BYTES):
             docs, held = batch.column(0), np.asarray(batch.column(2).to_pylist(), bool)
-            tokens, sizes = [], []
-            for part in slices(iter([batch]), 1):
-                raw, bounds = text_bytes(part.column(1))
-                starts, ends, first = word_spans(raw, bounds)
-                small = lower(raw)
-                after_each = first[1:]
-                last = small[ends - 1].astype(np.uint64) * np.uint64(31) + small[np.maximum(ends - 2, starts)]
-                hashes = span_hashes(prefix_sums(small), starts, ends) // np.uint64(SHAPES) * np.uint64(SHAPES)
-                tokens.append(np.insert(hashes + last % np.uint64(SHAPES), after_each, END))
-                sizes.append(np.diff(first) + 1)
-            tokens, sizes = np.concatenate(tokens), np.concatenate(sizes)
-            words, codes = np.unique(tokens, return_inverse=True)
+            words, codes, sizes = numbered_words(batch)
             counts = np.bincount(codes[np.repeat(~held, sizes)], minlength=len(words))
             one = lambda values: pa.array([values])
             yield pa.RecordBatch.from_arrays(
@@ -112,6 +122,13 @@ def _forward(p: Parameters, classes: np.ndarray, first: np.ndarray, keep: bool)
     return kept, scale
 
 
+def _stretches(sizes: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which tokens of a block are trained on, and the bounds of the stretches among them."""
+    take = np.repeat(~held, sizes)
+    place = np.arange(len(take)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return take, np.append(np.flatnonzero((place % STRETCH == 0)[take]), take.sum())
+
+
 def expected_counts(p: Parameters, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Baum-Welch counts of first states, moves and emissions over some sequences, in one flat array."""
     forward, scale = _forward(p, classes, first, True)
@@ -151,14 +168,11 @@ def _train(blocks: DataFrame, frequent: np.ndarray, totals: np.ndarray, states:
             for batch in batches:
                 for row in range(batch.num_rows):
                     held, sizes, codes, words = (batch.column(k)[row] for k in range(4))
-                    sizes = np.asarray(sizes.values)
-                    take = np.repeat(~np.asarray(held.values.to_numpy(False), bool), sizes)
+                    take, first = _stretches(np.asarray(sizes.values), np.asarray(held.values.to_numpy(False), bool))
                     kinds = _classes(np.asarray(words.values).view(np.uint64), frequent)
-                    classes = kinds[np.frombuffer(codes.as_buffer(), _code_type(len(words.values)))]
-                    place = np.arange(len(classes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                    first = np.append(np.flatnonzero((place % STRETCH == 0)[take]), take.sum())
                     if len(first) > 1:
-                        total += expected_counts(p, classes[take], first)
+                        codes = np.frombuffer(codes.as_buffer(), _code_type(len(words.values)))
+                        total += expected_counts(p, kinds[codes[take]], first)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["at", "n"])
 
         summed = (

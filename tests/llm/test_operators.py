@@ -5,8 +5,10 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -216,6 +218,21 @@ def test_votes_that_agree_mark_bad_documents():
     assert odds(good) > 0 > odds(bad)
 
 
+def test_words_are_numbered_in_little_memory():
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{i}" for i in rng.zipf(1.3, 300) % 50000) for _ in range(5000)] + ["", None]
+    block = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    hidden_markov.numbered_words(block.slice(0, 1))
+    tracemalloc.start()
+    words, codes, sizes = hidden_markov.numbered_words(block)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 9 * sum(len(text or "") for text in texts)
+    assert sizes.tolist() == [len((text or "").split()) + 1 for text in texts]
+    tokens = [word for text in texts for word in [*(text or "").split(), None]]
+    assert len(set(zip(tokens, codes.tolist()))) == len(set(tokens)) == len(words)
+
+
 def test_hidden_markov_likelihood(docs, empty, texts):
     found = _by_id(hidden_markov.score_texts(docs, F.col("doc_id") % 4 == 1, states=3, turns=3))
     tokens = {i: [*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None] for i, t in texts.items()}
