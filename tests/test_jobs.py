@@ -6,6 +6,7 @@ import pytest
 
 from clickwise.operators.graph_store import GraphStore
 from clickwise.plans import clickstream, graph, quarantine, recommender, streaming, titles
+from clickwise.schemas import CLICKS
 from clickwise.sources.tables import names_in, read_lines
 from clickwise.sources.view_files import delivered_files
 
@@ -89,3 +90,15 @@ def test_sampled_ratings_are_returned_as_written(spark, tables, scratch):
     users = {r.user_id for r in rows.collect()}
     folders = {n for n in names_in(spark, f"{scratch}/sample/reports") if n.startswith("user_id=")}
     assert folders == {f"user_id={u}" for u in users} and len(rows.inputFiles()) < len(users)
+
+
+def test_window_counts_are_stamped_without_a_shuffle(spark):
+    rows = [(0, i, f"client {i % 50}", 1000 * i, "news", f"news/{i:064d}") for i in range(3000)]
+    clicks, threshold = spark.createDataFrame(rows, CLICKS), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")  # less than the counts and more than one row per window
+    try:
+        views = clickstream.window_views(clicks, 120_000, 60_000)
+        assert views.count() == 6000
+        assert "Exchange hashpartitioning" not in views._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
