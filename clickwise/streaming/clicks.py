@@ -104,6 +104,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One limit for all partitions of an executor together.
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Counting the rows of the state would look up each row before it is written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

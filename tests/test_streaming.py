@@ -122,3 +122,12 @@ def test_only_the_view_counts_keep_state(spark, scratch, write):
     query = write(sc.message_log_stream(spark, f"{scratch}/log"), f"{scratch}/out", f"{scratch}/ck")
     assert {len(p.stateOperators) for p in query.recentProgress} == {1}
     assert sc.STATE_ON_DISK["spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage"] == "true"
+
+
+def test_state_is_written_without_counting_its_rows(spark, scratch):
+    log_dir = os.path.join(scratch, "log")
+    _write_log(spark, log_dir)
+    log = sc.message_log_stream(spark, log_dir)
+    query = sc.write_view_counts_stream(log, os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint"), "10 minutes")
+    states = [state for progress in query.recentProgress for state in progress["stateOperators"]]
+    assert states and all(state["numRowsTotal"] <= 0 for state in states)
