@@ -253,8 +253,11 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = STATES, turns:
 
     known = blocks.select("block", F.posexplode("words").alias("at", "word")).join(counted.select("word", "n"), "word")
     known = known.groupBy("block").agg(F.collect_list(F.struct("at", "n")).alias("known"))
+    # A task holds all its blocks at once, so each is to get few of them.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), blocks.count() // 2 + 1)
     return (
-        blocks.join(known, "block", "left")
+        blocks.repartition(parts, "block")
+        .join(known, "block", "left")
         .select("docs", "held_out", "sizes", "codes", "words", "known")
         .mapInArrow(score, schema)
     )

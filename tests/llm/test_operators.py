@@ -260,6 +260,13 @@ def test_hidden_markov_likelihood(docs, empty, texts):
     assert hidden_markov.score_texts(empty, F.lit(False)).count() == 0
 
 
+def test_text_blocks_are_scored_in_many_tasks(spark):
+    docs = spark.range(0, 40, 1, 40).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"))  # a block each
+    found = hidden_markov.score_texts(docs, F.lit(False), states=2, turns=1)
+    per_task = [r["count"] for r in found.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(per_task) == 40 and max(per_task) <= 10
+
+
 def test_forward_recursion_sums_over_all_paths():
     rng = np.random.default_rng(2)
     share = lambda *shape: (x := rng.random(shape)) / x.sum(axis=-1, keepdims=True)
